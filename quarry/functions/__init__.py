@@ -3,6 +3,7 @@
 from quarry.functions.columns import (
     DECIMAL_TEXT,
     INT_TEXT,
+    SMALL_INT_TEXT,
     array_dot,
     decimal_or_null,
     int32_or_null,

@@ -15,6 +15,8 @@ INT_TEXT = r"[+-]?[0-9]+"
 # A plain decimal: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
 DECIMAL_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# An integer of at most nine significant digits, which always fits 32 bits.
+SMALL_INT_TEXT = r"[+-]?0*[0-9]{1,9}"
 
 
 def _col(c: Column | str) -> Column:

@@ -40,7 +40,7 @@ class WikiCorpus:
         self.root = root
         self.vocab_size = vocab_size
         n = partitions or max(default_parallelism(spark), 1)
-        raw = records if records is not None else read_table(spark, root, "page_xml")
+        raw = records if records is not None else read_table(spark, root, "page_xml", spread=False)
         self.records = raw.repartition(n, KEY)
 
     @cached_property

@@ -10,20 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions import int32_or_null, is_int_text, strip_control
+from quarry.functions import SMALL_INT_TEXT, int32_or_null, is_int_text, strip_control
 
 
-def _int_fields_reason(fields, n_expected: int):
-    """Reject reason for a split line that must hold ``n_expected`` 32-bit ints."""
-    bad_text = F.lit(False)
-    out_of_range = F.lit(False)
-    for i in range(n_expected):
-        f = F.get(fields, i)
-        bad_text = bad_text | ~is_int_text(f)
-        out_of_range = out_of_range | (is_int_text(f) & int32_or_null(f).isNull())
-    return (F.when(F.size(fields) != n_expected, F.lit("field_count"))
-            .when(bad_text, F.lit("not_an_integer"))
-            .when(out_of_range, F.lit("out_of_range")))
+def _split_int_fields(lines: DataFrame, fields, names: list[str],
+                      fast_valid: str | None = None) -> DataFrame:
+    """Type each of ``names`` from the split ``fields`` and add ``reject_reason``.
+
+    Validity is one ``transform`` over the split array (1 a non-integer
+    field, 2 an out-of-range one), so a filter on the reason that Catalyst
+    pushes below the projection still splits each line only once or twice.
+    """
+    n = len(names)
+    split = lines.select("line_no", "line", fields.alias("_f"))
+
+    def code(x):
+        return (F.when(~is_int_text(x), F.lit(1))
+                .when(int32_or_null(x).isNull(), F.lit(2)).otherwise(F.lit(0)))
+
+    worst = F.array_max(F.transform(F.col("_f"), code))
+    reason = F.when(F.size("_f") != n, F.lit("field_count"))
+    if fast_valid:
+        reason = (F.when(F.col("line").rlike(fast_valid), F.lit(None).cast("string"))
+                  .when(F.size("_f") != n, F.lit("field_count")))
+    reason = (reason.when(worst == 1, F.lit("not_an_integer"))
+              .when(worst == 2, F.lit("out_of_range")))
+    return split.select("line_no", "line",
+                        *[int32_or_null(F.get(F.col("_f"), i)).alias(names[i]) for i in range(n)],
+                        reason.alias("reject_reason"))
 
 
 def parse_play_lines(lines: DataFrame) -> DataFrame:
@@ -33,12 +47,8 @@ def parse_play_lines(lines: DataFrame) -> DataFrame:
     valid line has exactly three 32-bit integer fields and a null reason.
     """
     fields = F.split(F.regexp_replace("line", r" +\z", ""), " ", -1)
-    return lines.select(
-        "line_no", "line",
-        int32_or_null(F.get(fields, 0)).alias("user_id"),
-        int32_or_null(F.get(fields, 1)).alias("artist_id"),
-        int32_or_null(F.get(fields, 2)).alias("n_plays"),
-        _int_fields_reason(fields, 3).alias("reject_reason"))
+    fast = rf"^{SMALL_INT_TEXT} {SMALL_INT_TEXT} {SMALL_INT_TEXT} *\z"
+    return _split_int_fields(lines, fields, ["user_id", "artist_id", "n_plays"], fast)
 
 
 def ingest_play_log(lines: DataFrame) -> DataFrame:
@@ -50,11 +60,8 @@ def ingest_play_log(lines: DataFrame) -> DataFrame:
 def parse_alias_lines(lines: DataFrame) -> DataFrame:
     """Tab-separated ``variant_id, canonical_id`` with a reject reason."""
     fields = F.split(F.regexp_replace("line", r"\t+\z", ""), "\t", -1)
-    return lines.select(
-        "line_no", "line",
-        int32_or_null(F.get(fields, 0)).alias("variant_id"),
-        int32_or_null(F.get(fields, 1)).alias("canonical_id"),
-        _int_fields_reason(fields, 2).alias("reject_reason"))
+    fast = rf"^{SMALL_INT_TEXT}\t{SMALL_INT_TEXT}\t*\z"
+    return _split_int_fields(lines, fields, ["variant_id", "canonical_id"], fast)
 
 
 def ingest_artist_aliases(lines: DataFrame) -> DataFrame:
@@ -75,15 +82,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """Split at the first tab into id and name; reason for lines that are dropped."""
-    parts = F.split(F.col("line"), "\t", 2)
-    id_text = F.get(parts, 0)
-    return lines.select(
-        "line_no", "line",
-        int32_or_null(id_text).alias("artist_id"),
-        strip_control(F.get(parts, 1)).alias("name"),
-        F.when(F.size(parts) < 2, F.lit("no_tab"))
-         .when(~is_int_text(id_text), F.lit("not_an_integer"))
-         .when(int32_or_null(id_text).isNull(), F.lit("out_of_range"))
+    parts = lines.select("line_no", "line", F.split(F.col("line"), "\t", 2).alias("_p"))
+    texts = parts.select("line_no", "line", F.size("_p").alias("_n"),
+                         F.get(F.col("_p"), 0).alias("_id"), F.get(F.col("_p"), 1).alias("_name"))
+    typed = texts.select("*", int32_or_null(F.col("_id")).alias("artist_id"))
+    return typed.select(
+        "line_no", "line", "artist_id", strip_control(F.col("_name")).alias("name"),
+        F.when(F.col("_n") < 2, F.lit("no_tab"))
+         .when(~is_int_text(F.col("_id")), F.lit("not_an_integer"))
+         .when(F.col("artist_id").isNull(), F.lit("out_of_range"))
          .alias("reject_reason"))
 
 

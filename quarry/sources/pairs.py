@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions import decimal_or_null, int32_or_null
+from quarry.functions import DECIMAL_TEXT, SMALL_INT_TEXT, decimal_or_null, int32_or_null
 
 ID_FIELDS = ["id_1", "id_2"]
 NAME_FIELDS = ["cmp_fname_c1", "cmp_fname_c2", "cmp_lname_c1", "cmp_lname_c2"]
@@ -23,30 +23,46 @@ def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER,
     return lines.where(~line.contains(marker) & (line != ""))
 
 
-def _field(fields: Column, i: int) -> Column:
-    raw = F.get(fields, i)
-    return F.when(raw != NULL_TOKEN, raw)
+def _fast_valid_pattern() -> str:
+    """A whole data line that is certainly valid: every integer has at most nine
+    significant digits, required fields are present, the flag is TRUE or FALSE."""
+    opt = lambda p: rf"(?:\?|{p})"
+    parts = []
+    for name in PAIR_FIELDS:
+        if name in ("id_1", "id_2"):
+            parts.append(SMALL_INT_TEXT)
+        elif name in FLAG_FIELDS:
+            parts.append(opt(SMALL_INT_TEXT))
+        elif name in NAME_FIELDS:
+            parts.append(opt(DECIMAL_TEXT))
+        else:
+            parts.append(r"(?i:true|false)")
+    return "^" + ",".join(parts) + r"\z"
 
 
-def _parsed_pair_columns(line_col: str) -> tuple[list[Column], Column]:
-    fields = F.split(F.col(line_col), ",", -1)
-    raws = {name: _field(fields, i) for i, name in enumerate(PAIR_FIELDS)}
-    typed: dict[str, Column] = {}
-    for name in ID_FIELDS + FLAG_FIELDS:
-        typed[name] = int32_or_null(raws[name])
-    for name in NAME_FIELDS:
-        typed[name] = decimal_or_null(raws[name])
-    match_text = F.upper(raws["is_match"])
-    typed["is_match"] = (F.when(match_text == "TRUE", F.lit(True))
-                         .when(match_text == "FALSE", F.lit(False)))
-    unparsable = F.lit(False)
-    for name in PAIR_FIELDS:
-        unparsable = unparsable | (raws[name].isNotNull() & typed[name].isNull())
-    missing = typed["id_1"].isNull() | typed["id_2"].isNull() | typed["is_match"].isNull()
-    reason = (F.when(F.size(fields) != len(PAIR_FIELDS), F.lit("field_count"))
-              .when(unparsable, F.lit("unparsable_field"))
-              .when(missing, F.lit("missing_required")))
-    return [typed[name].alias(name) for name in PAIR_FIELDS], reason
+FAST_VALID = _fast_valid_pattern()
+
+
+def _field_codes(fields):
+    """Worst problem over the fields of one line: 0 none, 1 a missing required
+    value, 2 an unparsable field.
+
+    One ``transform`` walks the split array, so the filter that Catalyst
+    pushes below the projections still splits the line only once.
+    """
+    int_pos = [PAIR_FIELDS.index(n) for n in ID_FIELDS + FLAG_FIELDS]
+    dec_pos = [PAIR_FIELDS.index(n) for n in NAME_FIELDS]
+    required = [PAIR_FIELDS.index(n) for n in ("id_1", "id_2", "is_match")]
+
+    def code(x, i):
+        is_null = x == NULL_TOKEN
+        bad_int = i.isin(int_pos) & int32_or_null(x).isNull()
+        bad_dec = i.isin(dec_pos) & decimal_or_null(x).isNull()
+        bad_flag = (i == PAIR_FIELDS.index("is_match")) & ~F.upper(x).isin("TRUE", "FALSE")
+        return (F.when(is_null, F.when(i.isin(required), F.lit(1)).otherwise(F.lit(0)))
+                .when(bad_int | bad_dec | bad_flag, F.lit(2)).otherwise(F.lit(0)))
+
+    return F.array_max(F.transform(fields, code))
 
 
 def parse_pair_lines(lines: DataFrame, line_col: str = "line",
@@ -55,12 +71,30 @@ def parse_pair_lines(lines: DataFrame, line_col: str = "line",
 
     ``reject_reason`` is null for accepted lines.  Callers split the result
     with :func:`accepted_pairs` and :func:`rejected_pairs`; persist it first
-    when both are needed.
+    when both are needed.  The line is split once; typed columns come from
+    that array in one projection, where Spark computes shared parts once.
+    Almost every line is accepted by one anchored regex; only the others
+    are checked field by field.
     """
-    columns, reason = _parsed_pair_columns(line_col)
+    base = [F.col(k) for k in keep] + [F.col(line_col)]
     data = drop_header_lines(lines, line_col=line_col)
-    return data.select(*[F.col(k) for k in keep], F.col(line_col), *columns,
-                       reason.alias("reject_reason"))
+    split = data.select(*base, F.split(F.col(line_col), ",", -1).alias("_f"))
+    fields = {n: F.get(F.col("_f"), i) for i, n in enumerate(PAIR_FIELDS)}
+    typed = {}
+    for name in ID_FIELDS + FLAG_FIELDS:
+        typed[name] = int32_or_null(fields[name])
+    for name in NAME_FIELDS:
+        typed[name] = decimal_or_null(fields[name])
+    match_text = F.upper(fields["is_match"])
+    typed["is_match"] = (F.when(match_text == "TRUE", F.lit(True))
+                         .when(match_text == "FALSE", F.lit(False)))
+    codes = _field_codes(F.col("_f"))
+    reason = (F.when(F.col(line_col).rlike(FAST_VALID), F.lit(None).cast("string"))
+              .when(F.size("_f") != len(PAIR_FIELDS), F.lit("field_count"))
+              .when(codes == 2, F.lit("unparsable_field"))
+              .when(codes == 1, F.lit("missing_required")))
+    return split.select(*base, *[typed[n].alias(n) for n in PAIR_FIELDS],
+                        reason.alias("reject_reason"))
 
 
 def accepted_pairs(parsed: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:

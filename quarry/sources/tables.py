@@ -9,9 +9,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.parquet``.
+
+    A table stored as fewer splits than the cluster has cores (a small file
+    with one row group) is spread evenly, so that parsing and model fitting
+    use every core.  Large tables already arrive in many splits and are left
+    as they are.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        cores = max(1, spark.sparkContext.defaultParallelism)
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
