@@ -91,6 +91,11 @@ def mark_stop_words(lemmas_long: DataFrame, stop_words: DataFrame,
             .withColumn("is_stop", F.coalesce("is_stop", F.lit(False))))
 
 
+def filter_documents(docs: DataFrame, terms: str = "terms", min_terms: int = 2) -> DataFrame:
+    """Drop null records and documents with fewer than ``min_terms`` terms (repeats count)."""
+    return docs.where(F.col(terms).isNotNull() & (F.size(terms) >= min_terms))
+
+
 def ordered_list(pos: Column, value: Column, keep: Column | None = None) -> Column:
     """Aggregate: the values ordered by position, nulls and unkept rows skipped."""
     item = F.struct(pos.alias("p"), value.alias("v"))

@@ -81,7 +81,7 @@ class WikiCorpus:
 
     @cached_property
     def documents(self) -> DataFrame:
-        return (self.lemma_terms.where(F.size("terms") >= MIN_TERMS)
+        return (T.filter_documents(self.lemma_terms, "terms", MIN_TERMS)
                 .select(KEY, "title", "terms").persist(StorageLevel.MEMORY_AND_DISK))
 
     @cached_property

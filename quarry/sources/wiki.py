@@ -12,6 +12,24 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
                "ignoreSurroundingSpaces": "false"}
 
 
+def read_xml_records(spark, path: str, tag: str = "page") -> DataFrame:
+    """One row per ``<tag>`` element of a large XML dump: ``offset, xml``.
+
+    The file is read as text records ending at the closing tag, so a large
+    dump is split across tasks like any text file.  Chunks without an
+    opening tag (the trailer) are dropped, the preamble before the opening
+    tag is cut, and the closing tag is restored.  ``offset`` is a unique id
+    that grows with file position (not a byte position).
+    """
+    close = f"</{tag}>"
+    chunks = spark.read.option("lineSep", close).text(path)
+    start = F.expr(f"regexp_instr(value, '<{tag}[ >]')")
+    return (chunks.select("value", start.alias("_start"))
+            .where(F.col("_start") > 0)
+            .select(F.monotonically_increasing_id().alias("offset"),
+                    F.concat(F.expr("substring(value, _start)"), F.lit(close)).alias("xml")))
+
+
 def parse_page_records(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Parse one ``<page>`` element per row with Spark's XML reader (JVM-side).
 
