@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TREE = dict(impurity="gini", maxDepth=5, maxBins=32, minInfoGain=0.0)
+# Execution settings that leave the fitted tree unchanged: keep each row's
+# node id on the executors instead of re-sending the tree every level, cut
+# that cache's lineage every 10 levels (in the session's checkpoint folder),
+# and allow larger split-statistics batches per pass.
+TREE_EXECUTION = dict(cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
 # The tuning grid: impurity x depth x bins x minimum gain, in listing order.
 TREE_GRID = {
     "impurity": ["gini", "entropy"],
@@ -38,6 +43,7 @@ def with_class_count(df: DataFrame, label: str, num_classes: int) -> DataFrame:
 def fit_decision_tree(train: DataFrame, label: str, features: str = "features",
                       seed: int = 42, **params) -> DecisionTreeClassificationModel:
     settings = dict(DEFAULT_TREE)
+    settings.update(TREE_EXECUTION)
     settings.update(params)
     tree = DecisionTreeClassifier(labelCol=label, featuresCol=features, seed=seed, **settings)
     return tree.fit(train)

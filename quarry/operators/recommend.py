@@ -124,19 +124,23 @@ def recommend_for_users(spark: SparkSession, model: ALSModel, users: Sequence[in
 
 
 def recommend_all(model: ALSModel, n: int = 5, user_col: str = "user_id",
-                  item_col: str = "artist_id") -> DataFrame:
+                  item_col: str = "artist_id", tie_window: int = 5) -> DataFrame:
     """Top ``n`` items for every user, using MLlib's blocked all-pairs ranking.
 
-    Within the returned n, ties are ordered by the smaller item id.
+    MLlib orders equal scores arbitrarily, so ``n + tie_window`` candidates
+    are fetched per user and re-ranked by score, then smaller item id; ties
+    at the cut are resolved exactly unless more than ``tie_window`` further
+    items share the cut-off score.
     """
-    recs = model.recommendForAllUsers(n)
+    recs = model.recommendForAllUsers(n + max(0, tie_window))
     ordered = F.array_sort(
         "recommendations",
         lambda a, b: F.when(a["rating"] > b["rating"], -1)
         .when(a["rating"] < b["rating"], 1)
         .when(a[item_col] < b[item_col], -1)
         .when(a[item_col] > b[item_col], 1).otherwise(0))
-    return (recs.select(user_col, F.posexplode(ordered).alias("pos", "rec"))
+    top = F.slice(ordered, 1, n)
+    return (recs.select(user_col, F.posexplode(top).alias("pos", "rec"))
             .select(user_col, (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col(f"rec.{item_col}").alias(item_col),
                     F.col("rec.rating").alias("score")))

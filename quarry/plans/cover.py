@@ -102,6 +102,14 @@ def cover_feature_importances(spark: SparkSession, root: str) -> DataFrame:
     return C.feature_importances(spark, model, names)
 
 
+def cover_tree_confusion_pivot(spark: SparkSession, root: str, side: str = "test") -> DataFrame:
+    """Confusion matrix of the default tree on one side of the split: one row
+    per true class, ``n_1`` to ``n_7`` predictions per class, zero-filled."""
+    model, data, _ = _fit_default(spark, root)
+    pred = model.transform(data.where(F.col("side") == side))
+    return M.confusion_pivot(pred, COVER_CLASSES, COVER_LABEL)
+
+
 def _grid_inputs(data: DataFrame, seed: int = SEED):
     train = data.where(F.col("side") == "train").drop("side")
     inner = split_sides(train, COVER_KEY, (0.9, 0.1), ("fit", "validation"), seed, salt="validation")

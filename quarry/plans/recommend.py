@@ -132,6 +132,11 @@ def top_artist_names(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
             .select(F.col("rank").cast("int"), "artist_id", "total_plays", "name"))
 
 
+def als_blocks(spark: SparkSession, cap: int = 1024) -> int:
+    """User and item blocks for ALS: one per core, so every core solves a block."""
+    return max(1, min(default_parallelism(spark), cap))
+
+
 def _training(spark, root) -> DataFrame:
     plays = _canonical(spark, root).select("user_id", "artist_id", "n_plays")
     parts = default_parallelism(spark)
@@ -142,7 +147,7 @@ def _training(spark, root) -> DataFrame:
 
 def _fit(spark, root, training=None):
     training = training if training is not None else _training(spark, root)
-    return R.fit_implicit_als(training, **ALS_PARAMS), training
+    return R.fit_implicit_als(training, num_blocks=als_blocks(spark), **ALS_PARAMS), training
 
 
 def item_latent_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +218,8 @@ def artist_recommendation_job(spark: SparkSession, root: str, user_id: int = DEF
     training = canonical.select("user_id", "artist_id", "n_plays")
     if training.rdd.getNumPartitions() < parts:
         training = training.repartition(parts)
-    model = R.fit_implicit_als(training.persist(StorageLevel.MEMORY_AND_DISK), **ALS_PARAMS)
+    model = R.fit_implicit_als(training.persist(StorageLevel.MEMORY_AND_DISK),
+                               num_blocks=als_blocks(spark), **ALS_PARAMS)
     out.write("user_factors", R.user_factors(model), read_back=False)
     out.write("item_factors", R.item_factors(model), read_back=False)
     recs = R.recommend_for_users(spark, model, [user_id], n)

@@ -93,3 +93,11 @@ def test_job_metrics(spark, sf001):
                          ("default", "test", "accuracy"), ("default", "test", "weighted_f1"),
                          ("tuned", "validation", "accuracy"), ("tuned", "test", "accuracy"),
                          ("tuned", "test", "weighted_f1")}
+
+
+def test_tree_confusion_pivot(spark, sf001):
+    rows = P.cover_tree_confusion_pivot(spark, sf001).collect()
+    model, data, _ = P._fit_default(spark, sf001)
+    test_rows = data.where("side = 'test'").count()
+    assert sum(sum(r[1:]) for r in rows) == test_rows
+    assert [r.label for r in rows] == sorted(r.label for r in rows)
