@@ -73,23 +73,38 @@ def unresolved_alias_chains(spark: SparkSession, root: str) -> DataFrame:
     return R.alias_chains(_aliases(spark, root))
 
 
+def _pair_level(plays: DataFrame) -> DataFrame:
+    """Lines and plays per (user, artist): the shuffle is keyed on both ids, so
+    a listener with a huge share of the log is spread over many tasks."""
+    return R.play_totals(plays, ["user_id", "artist_id"])
+
+
 def listener_activity_profile(spark: SparkSession, root: str) -> DataFrame:
-    plays = _canonical(spark, root)
-    per_user = plays.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.countDistinct("artist_id").alias("n_artists"),
-        F.sum(F.col("n_plays").cast("bigint")).alias("total_plays"))
-    total = plays.agg(F.count(F.lit(1)).alias("_all"))
+    """Per listener: lines, distinct artists, plays and share of all lines.
+
+    Distinct artists are counted from the (user, artist) level, whose rows
+    are combined per task before the shuffle by user; no task receives a
+    listener's raw rows.
+    """
+    pairs = _pair_level(_canonical(spark, root))
+    per_user = pairs.groupBy("user_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_artists"),
+        F.sum("total_plays").alias("total_plays"))
+    total = pairs.agg(F.sum("n_lines").alias("_all"))
     return (per_user.crossJoin(F.broadcast(total))
-            .select("user_id", "n_lines", "n_artists", "total_plays",
+            .select("user_id", F.col("n_lines").cast("bigint"), "n_artists",
+                    F.col("total_plays").cast("bigint"),
                     (F.col("n_lines") / F.col("_all")).alias("share")))
 
 
 def artist_listener_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _canonical(spark, root).groupBy("artist_id").agg(
-        F.countDistinct("user_id").alias("n_listeners"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.col("n_plays").cast("bigint")).alias("total_plays"))
+    """Per canonical artist: distinct listeners, lines and plays (two-level, skew-safe)."""
+    pairs = _pair_level(_canonical(spark, root))
+    return pairs.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("n_listeners"),
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.sum("total_plays").cast("bigint").alias("total_plays"))
 
 
 def lookup_artists_by_id(spark: SparkSession, root: str,
