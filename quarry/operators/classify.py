@@ -156,7 +156,7 @@ def accuracy_value(pred: DataFrame, label: str) -> float:
 
 
 def grid_search(spark: SparkSession, fit: DataFrame, validation: DataFrame, label: str,
-                grid: dict = TREE_GRID, seed: int = 42, parallelism: int = 4) -> DataFrame:
+                grid: dict = TREE_GRID, seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Validation accuracy of every grid candidate, each bound to the tree it fits.
 
     Candidates are fitted concurrently from a thread pool; Spark runs their

@@ -187,7 +187,10 @@ def cover_type_classification_job(spark: SparkSession, root: str, seed: int = SE
     rows.append(("tuned", "validation", "accuracy", float(report.first()["validation_accuracy"])))
     rows += _metric_rows(tuned.transform(test), "tuned", "test")
     metrics = spark.createDataFrame(rows, "model string, dataset string, metric string, value double")
-    return out.write("metrics", metrics)
+    result = out.write("metrics", metrics)
+    for df in (data, fit, validation):
+        df.unpersist()
+    return result
 
 
 # Elevation-rule reports -----------------------------------------------------

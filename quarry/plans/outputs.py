@@ -19,6 +19,20 @@ class RunOutputs:
         self.spark = spark
         self.root = (root or work_dir(spark, job)).rstrip("/")
         self.written: dict[str, str] = {}
+        self._held: list[DataFrame] = []
+
+    def hold(self, df: DataFrame, level=None) -> DataFrame:
+        """Persist ``df`` for the rest of the run; :meth:`release` frees it."""
+        from pyspark import StorageLevel
+        df = df.persist(level or StorageLevel.MEMORY_AND_DISK)
+        self._held.append(df)
+        return df
+
+    def release(self) -> None:
+        """Unpersist everything held.  Results read back from files stay valid."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

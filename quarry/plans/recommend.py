@@ -233,13 +233,17 @@ def artist_recommendation_job(spark: SparkSession, root: str, user_id: int = DEF
     training = canonical.select("user_id", "artist_id", "n_plays")
     if training.rdd.getNumPartitions() < parts:
         training = training.repartition(parts)
-    model = R.fit_implicit_als(training.persist(StorageLevel.MEMORY_AND_DISK),
-                               num_blocks=als_blocks(spark), **ALS_PARAMS)
+    training = out.hold(training)
+    model = R.fit_implicit_als(training, num_blocks=als_blocks(spark), **ALS_PARAMS)
     out.write("user_factors", R.user_factors(model), read_back=False)
     out.write("item_factors", R.item_factors(model), read_back=False)
     recs = R.recommend_for_users(spark, model, [user_id], n)
     named = attach_names(recs, catalog).select("user_id", "rank", "artist_id", "score", "name")
-    return out.write("recommendations", named)
+    result = out.write("recommendations", named)
+    out.release()
+    for factors in (model.userFactors, model.itemFactors):
+        factors.unpersist()
+    return result
 
 
 # ---------------------------------------------------------------------------

@@ -105,6 +105,12 @@ class WikiCorpus:
     def weights(self) -> DataFrame:
         return T.tfidf(self.tf, self.idf, KEY)
 
+    def release(self) -> None:
+        """Unpersist the cached stages that have been built."""
+        for name in ("lemma_terms", "documents", "vocabulary"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def sparse_vectors(self, weights: DataFrame | None = None) -> DataFrame:
         size = self.vocabulary.agg(F.count(F.lit(1)).alias("size"))
         return T.sparse_rows(weights if weights is not None else self.weights,
@@ -199,8 +205,10 @@ def wiki_tfidf_job(spark: SparkSession, root: str, vocab_size: int = VOCAB_SIZE,
     idf = out.write("idf", corpus.idf)
     weights = out.write("weights", T.tfidf(corpus.tf, idf, KEY))
     out.write("sparse_vectors", corpus.sparse_vectors(weights), read_back=False)
-    titles = docs.select(KEY, "title")
-    return weights.join(titles, KEY).select(KEY, "title", "term", "weight")
+    out.write("titles", docs.select(KEY, "title"), read_back=False)
+    result = weights.join(out.read("titles"), KEY).select(KEY, "title", "term", "weight")
+    corpus.release()
+    return result
 
 
 READ_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words"
