@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Fields read from each <page> element; attributes of <text> are ignored.
-PAGE_SCHEMA = ("title string, ns int, id bigint, redirect struct<_title: string>, "
+# ns and id are read as text and cast afterwards, so that an odd value in a
+# well-formed record gives a null field instead of rejecting the record.
+PAGE_SCHEMA = ("title string, ns string, id string, redirect struct<_title: string>, "
                "revision struct<text: string>, _corrupt_record string")
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                "ignoreSurroundingSpaces": "false"}
@@ -39,9 +41,9 @@ def parse_page_records(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     p = F.from_xml(F.col(xml_col), PAGE_SCHEMA, XML_OPTIONS).alias("p")
     return records.select("offset", p).select(
         "offset",
-        F.col("p.id").alias("page_id"),
+        F.col("p.id").try_cast("bigint").alias("page_id"),
         F.col("p.title").alias("title"),
-        F.col("p.ns").alias("ns"),
+        F.col("p.ns").try_cast("int").alias("ns"),
         F.col("p.redirect._title").alias("redirect_title"),
         F.col("p.revision.text").alias("body"),
         F.col("p._corrupt_record").isNotNull().alias("malformed"))

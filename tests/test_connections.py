@@ -13,7 +13,12 @@ from tests.oracle import assert_matches_sql
 @pytest.mark.parametrize("name", [
     "load_connections", "connection_label_counts", "index_connection_categories",
     "one_hot_connection_categories"])
-def test_reports_match_sql(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_match_sql(spark, data_root, folder, name):
+    import os
+    sf001 = os.path.join(data_root, folder)
+    if not os.path.isdir(sf001):
+        pytest.skip("tables not present")
     df = getattr(P, name)(spark, sf001)
     assert_matches_sql(df, getattr(P, name.upper() + "_SQL"), sf001)
 
@@ -45,9 +50,12 @@ def test_silhouette_golden(spark):
     assert math.isclose(silhouette(df2, "features", "cluster"), 0.659218, rel_tol=1e-5)
 
 
-def test_feature_vectors_and_rule_silhouette(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feature_vectors_and_rule_silhouette(spark, data_root, folder):
+    import os
+    sf0001 = os.path.join(data_root, folder)
     valid = P.load_connections(spark, sf0001).toPandas()
-    vecs = {r.conn_id: r.features for r in P.connection_feature_vectors(spark, sf0001).collect()}
+    vecs = [(r.conn_id, list(r.features)) for r in P.connection_feature_vectors(spark, sf0001).collect()]
     numeric = [c for c in valid.columns if c not in ("conn_id", "label", "protocol_type", "service", "flag")]
     raw = [valid[c].astype(float).to_numpy() for c in numeric]
     index = {(r.column_name, r.value): r.idx for r in P.index_connection_categories(spark, sf0001).collect()}
@@ -59,9 +67,11 @@ def test_feature_vectors_and_rule_silhouette(spark, sf0001):
     raw = np.stack(raw, axis=1)
     std = raw.std(axis=0, ddof=1)
     scaled = np.where(std > 0, raw / np.where(std > 0, std, 1), 0.0)
-    # exact repeats share their conn_id and their values, so one vector per id suffices
-    got = np.array([vecs[k] for k in valid["conn_id"]])
-    assert np.allclose(got, scaled, rtol=1e-9, atol=1e-12)
+    # conn_id may repeat with other values, so compare the rows as sorted multisets
+    expected = sorted(zip(valid["conn_id"].tolist(), scaled.tolist()), key=lambda r: (r[0], np.round(r[1], 9).tolist()))
+    got = sorted(vecs, key=lambda r: (r[0], np.round(r[1], 9).tolist()))
+    assert [k for k, _ in got] == [k for k, _ in expected]
+    assert np.allclose(np.array([v for _, v in got]), np.array([v for _, v in expected]), rtol=1e-9, atol=1e-12)
     labels = valid["protocol_type"].map(lambda v: index[("protocol_type", v)]).to_numpy()
     expected = _brute_silhouette(scaled, labels)
     value = P.connection_rule_silhouette(spark, sf0001).first()["silhouette"]

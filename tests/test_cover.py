@@ -14,7 +14,12 @@ from tests.oracle import assert_matches_sql
     "load_cover_plots", "cover_label_counts", "cover_train_test_split", "assemble_cover_features",
     "rule_prediction_accuracy", "rule_confusion_counts", "rule_confusion_pivot",
     "rule_prediction_weighted_f1"])
-def test_reports_match_sql(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_match_sql(spark, data_root, folder, name):
+    import os
+    sf001 = os.path.join(data_root, folder)
+    if not os.path.isdir(sf001):
+        pytest.skip("tables not present")
     df = getattr(P, name)(spark, sf001)
     assert_matches_sql(df, getattr(P, name.upper() + "_SQL"), sf001)
 

@@ -66,7 +66,12 @@ def test_summary_nulls(golden):
     "read_pair_blocks", "pair_row_count", "pair_match_counts", "pair_column_summary",
     "pair_summary_long", "pair_match_scores", "pair_threshold_flags",
     "pair_threshold_crosstab", "pair_score_distribution"])
-def test_reports_match_sql(spark, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_match_sql(spark, data_root, folder, name):
+    import os
+    sf001 = os.path.join(data_root, folder)
+    if not os.path.isdir(sf001):
+        pytest.skip("tables not present")
     df = getattr(L, name)(spark, sf001)
     assert_matches_sql(df, getattr(L, name.upper() + "_SQL"), sf001)
 
