@@ -41,8 +41,13 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, blocks: list[st
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, table_path: str,
-               quarantine_path: str) -> None:
-    """Parse one micro-batch of lines and append it to the pair and quarantine tables."""
+               quarantine_path: str, batch_id: int | None = None) -> None:
+    """Parse one micro-batch of lines and append it to the pair and quarantine tables.
+
+    The blocks seen by the batch are recorded in ``<table>_manifest/batch_id=<id>``
+    (overwritten if the batch is replayed), next to the file source's own
+    checkpoint of which files were taken.
+    """
     parsed = parse_pair_lines(batch, keep=("line_no", "block")).persist()
     try:
         blocks = [r.block for r in parsed.select("block").distinct().collect()]
@@ -50,6 +55,12 @@ def load_batch(spark: SparkSession, batch: DataFrame, table_path: str,
             return
         _append_new(spark, accepted_pairs(parsed, keep=("line_no", "block")), table_path, blocks)
         _append_new(spark, rejected_pairs(parsed, keep=("line_no", "block")), quarantine_path, blocks)
+        if batch_id is not None:
+            manifest = parsed.groupBy("block").agg(
+                F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("n_accepted"),
+                F.count(F.col("reject_reason")).alias("n_rejected"))
+            manifest.write.mode("overwrite").parquet(
+                f"{table_path.rstrip('/')}_manifest/batch_id={batch_id}")
     finally:
         parsed.unpersist()
 
@@ -64,7 +75,8 @@ def start_pair_block_loader(spark: SparkSession, source_dir: str, table_path: st
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = reader.parquet(source_glob or source_dir)
     writer = (lines.writeStream
-              .foreachBatch(lambda df, _batch_id: load_batch(spark, df, table_path, quarantine_path))
+              .foreachBatch(lambda df, batch_id: load_batch(spark, df, table_path, quarantine_path,
+                                                            batch_id))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -63,3 +63,13 @@ def current_totals(spark: SparkSession, table_path: str) -> DataFrame:
     latest = F.max_by(F.struct("total_plays", "n_lines"), "batch_id")
     return (updates.groupBy(*KEYS).agg(latest.alias("t"))
             .select(*KEYS, "t.total_plays", "t.n_lines"))
+
+
+def compact_totals(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
+    """Write the resolved totals as a plain table and return it read back.
+
+    Run it between stream runs (or on a schedule) so that readers scan one
+    row per key instead of the update log.
+    """
+    current_totals(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path)

@@ -29,6 +29,8 @@ def test_pair_loader_exactly_once(spark):
     got = sorted((r.line_no, r.block, r.id_1) for r in PB.read_pair_table(spark, table).collect())
     assert got == [(2, "one.csv", 1), (3, "one.csv", 3), (11, "two.csv", 5)]
     assert [r.line_no for r in spark.read.parquet(rejected).collect()] == [12]
+    manifest = spark.read.parquet(table + "_manifest")
+    assert {r.block for r in manifest.collect()} == {"one.csv", "two.csv"}
 
 
 def test_play_totals_survive_restart(spark):
@@ -46,4 +48,6 @@ def test_play_totals_survive_restart(spark):
         q.awaitTermination()
     got = sorted(tuple(r) for r in PT.current_totals(spark, table).collect())
     assert got == [(1, 10, 8, 3), (2, 10, 7, 1)]
+    snap = PT.compact_totals(spark, table, os.path.join(base, "snapshot"))
+    assert sorted(tuple(r) for r in snap.collect()) == got
     assert [r.line_no for r in spark.read.parquet(rejected).collect()] == [3]
