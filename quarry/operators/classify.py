@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TREE = dict(impurity="gini", maxDepth=5, maxBins=32, minInfoGain=0.0)
-# Execution settings that leave the fitted tree unchanged: keep each row's
-# node id on the executors instead of re-sending the tree every level, cut
-# that cache's lineage every 10 levels (in the session's checkpoint folder),
-# and allow larger split-statistics batches per pass.
-TREE_EXECUTION = dict(cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
+# Execution setting that leaves the fitted tree unchanged: larger batches of
+# split statistics per pass over the data, so deep trees need fewer passes.
+TREE_EXECUTION = dict(maxMemoryInMB=512)
 # The tuning grid: impurity x depth x bins x minimum gain, in listing order.
 TREE_GRID = {
     "impurity": ["gini", "entropy"],
@@ -156,7 +154,7 @@ def accuracy_value(pred: DataFrame, label: str) -> float:
 
 
 def grid_search(spark: SparkSession, fit: DataFrame, validation: DataFrame, label: str,
-                grid: dict = TREE_GRID, seed: int = 42, parallelism: int = 8) -> DataFrame:
+                grid: dict = TREE_GRID, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Validation accuracy of every grid candidate, each bound to the tree it fits.
 
     Candidates are fitted concurrently from a thread pool; Spark runs their

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators.linkage import (THRESHOLDS, flag_threshold, match_score,
                                       score_distribution, threshold_crosstab)
