@@ -9,6 +9,8 @@ exactly.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -170,18 +172,24 @@ def cover_type_classification_job(spark: SparkSession, root: str, seed: int = SE
     out.write("split", data.select(COVER_KEY, "side").distinct(), read_back=False)
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
-    model = C.fit_decision_tree(train, COVER_LABEL, seed=seed)
-    out.write("feature_importances", C.feature_importances(spark, model, names), read_back=False)
-    out.write("tree_rules", C.tree_rules(
-        spark, model, train.select(vector_to_array("features").alias("features_array")), names),
-        read_back=False)
-    pred_train = model.transform(train)
-    pred_test = model.transform(test)
-    out.write("confusion_train", M.confusion_pivot(pred_train, COVER_CLASSES, COVER_LABEL), read_back=False)
-    out.write("confusion_test", M.confusion_pivot(pred_test, COVER_CLASSES, COVER_LABEL), read_back=False)
-    rows = _metric_rows(pred_train, "default", "train") + _metric_rows(pred_test, "default", "test")
     _, fit, validation = _grid_inputs(data, seed)
-    grid = out.write("grid_results", C.grid_search(spark, fit, validation, COVER_LABEL, seed=seed))
+    # The grid and the default tree's reports are independent; the grid's
+    # Spark jobs run alongside while the default tree is explained below.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending_grid = pool.submit(C.grid_search, spark, fit, validation, COVER_LABEL, seed=seed)
+        model = C.fit_decision_tree(train, COVER_LABEL, seed=seed)
+        out.write("feature_importances", C.feature_importances(spark, model, names), read_back=False)
+        out.write("tree_rules", C.tree_rules(
+            spark, model, train.select(vector_to_array("features").alias("features_array")), names),
+            read_back=False)
+        pred_train = model.transform(train)
+        pred_test = model.transform(test)
+        out.write("confusion_train", M.confusion_pivot(pred_train, COVER_CLASSES, COVER_LABEL),
+                  read_back=False)
+        out.write("confusion_test", M.confusion_pivot(pred_test, COVER_CLASSES, COVER_LABEL),
+                  read_back=False)
+        rows = _metric_rows(pred_train, "default", "train") + _metric_rows(pred_test, "default", "test")
+        grid = out.write("grid_results", pending_grid.result())
     report, tuned = _best_report(spark, data, grid, seed)
     report = out.write("best_model", report)
     rows.append(("tuned", "validation", "accuracy", float(report.first()["validation_accuracy"])))
