@@ -99,15 +99,12 @@ def top_n_per_key(scored: DataFrame, key: str, score: str, tiebreak: str, n: int
             .where(F.col(rank_col) <= n))
 
 
-def recommend_for_users(spark: SparkSession, model: ALSModel, users: Sequence[int], n: int = 5,
-                        seen: DataFrame | None = None, user_col: str = "user_id",
-                        item_col: str = "artist_id") -> DataFrame:
-    """Top ``n`` items for each listed user known to the model.
+# Listed users whose factors are broadcast together; longer lists go in chunks.
+MAX_BROADCAST_USERS = 10_000
 
-    Each listed user's factors meet every item factor once; scores are the
-    float dot products and ties go to the smaller item id.  With ``seen``
-    (``user_col, item_col`` rows), items the user already has are excluded.
-    """
+
+def _recommend_chunk(spark: SparkSession, model: ALSModel, users: Sequence[int], n: int,
+                     seen: DataFrame | None, user_col: str, item_col: str) -> DataFrame:
     listed = _users_frame(spark, users, user_col)
     ufac = (user_factors(model, user_col)
             .join(F.broadcast(listed), user_col, "left_semi")
@@ -123,6 +120,27 @@ def recommend_for_users(spark: SparkSession, model: ALSModel, users: Sequence[in
             .select(user_col, F.col("rank").cast("int"), item_col, "score"))
 
 
+def recommend_for_users(spark: SparkSession, model: ALSModel, users: Sequence[int], n: int = 5,
+                        seen: DataFrame | None = None, user_col: str = "user_id",
+                        item_col: str = "artist_id",
+                        chunk_size: int = MAX_BROADCAST_USERS) -> DataFrame:
+    """Top ``n`` items for each listed user known to the model.
+
+    Each listed user's factors meet every item factor once; scores are the
+    float dot products and ties go to the smaller item id.  With ``seen``
+    (``user_col, item_col`` rows), items the user already has are excluded.
+    The listed users' factors are the broadcast side, so a long list is
+    handled ``chunk_size`` users at a time.
+    """
+    distinct = list(dict.fromkeys(int(u) for u in users))
+    chunks = [distinct[i:i + chunk_size] for i in range(0, len(distinct), chunk_size)] or [[]]
+    parts = [_recommend_chunk(spark, model, c, n, seen, user_col, item_col) for c in chunks]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
 def recommend_all(model: ALSModel, n: int = 5, user_col: str = "user_id",
                   item_col: str = "artist_id", tie_window: int = 5) -> DataFrame:
     """Top ``n`` items for every user, using MLlib's blocked all-pairs ranking.

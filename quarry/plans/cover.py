@@ -22,7 +22,7 @@ from quarry.operators.profile import ranked_counts
 from quarry.operators.split import split_sides
 from quarry.plans.outputs import RunOutputs
 from quarry.session import default_parallelism
-from quarry.sources.surveys import (COVER_CLASSES, COVER_KEY, COVER_LABEL, cover_feature_names,
+from quarry.sources.validation import (COVER_CLASSES, COVER_KEY, COVER_LABEL, cover_feature_names,
                                     load_cover_plots as validate, rejected_cover_plots)
 from quarry.sources.tables import read_table
 
@@ -234,7 +234,7 @@ def rule_confusion_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw ``cover_plots`` table.
+# Expected-result SQL (DuckDB dialect) over the raw ``cover_plots`` table.
 
 _FEATURES_10 = ["Elevation", "Aspect", "Slope", "Horizontal_Distance_To_Hydrology",
                 "Vertical_Distance_To_Hydrology", "Horizontal_Distance_To_Roadways",

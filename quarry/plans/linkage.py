@@ -85,7 +85,7 @@ def linkage_threshold_report(spark: SparkSession, root: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw ``pair_lines`` table, used by the
+# Expected-result SQL (DuckDB dialect) over the raw ``pair_lines`` table, used by the
 # tests to check the reports above.
 
 def _sql_int(expr: str) -> str:

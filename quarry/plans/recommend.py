@@ -247,7 +247,7 @@ def artist_recommendation_job(spark: SparkSession, root: str, user_id: int = DEF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw line tables.
+# Expected-result SQL (DuckDB dialect) over the raw line tables.
 
 _INT = "[+-]?[0-9]+"
 

@@ -1,4 +1,4 @@
-"""Validation of the two survey tables: land parcels and network connections.
+"""Validation of the two wide tables: land parcels and network connections.
 
 Both are wide typed tables.  A row the models cannot take (a null feature,
 an out-of-range label) is kept apart with a reason rather than filled.
