@@ -23,15 +23,23 @@ LETTERS_ONLY = r"^\p{L}+\z"
 def _remove_templates(text: Column) -> Column:
     """Remove templates innermost first until none remain.
 
-    Each pass removes at least one "{{", so the number of "{{" in the text
-    bounds the passes; passes after the last change only test the pattern.
+    Each pass removes every innermost template; a pass that finds none
+    marks the text done, and the remaining passes return it untouched.  So
+    a page costs (nesting depth + 1) scans, while the number of "{{" only
+    bounds the loop.
     """
     n_open = F.size(F.regexp_extract_all(text, F.lit(r"\{\{"), 0))
     passes = F.filter(F.sequence(F.lit(0), n_open), lambda i: i > 0)
-    return F.aggregate(
-        passes, text,
-        lambda acc, i: F.when(acc.rlike(TEMPLATE), F.regexp_replace(acc, TEMPLATE, ""))
-        .otherwise(acc))
+    start = F.struct(text.alias("text"), F.lit(False).alias("done"))
+
+    def step(acc, _i):
+        found = acc["text"].rlike(TEMPLATE)
+        return (F.when(acc["done"], acc)
+                .when(found, F.struct(F.regexp_replace(acc["text"], TEMPLATE, "").alias("text"),
+                                      F.lit(False).alias("done")))
+                .otherwise(F.struct(acc["text"].alias("text"), F.lit(True).alias("done"))))
+
+    return F.aggregate(passes, start, step, lambda acc: acc["text"])
 
 
 def clean_wiki_text(body: Column) -> Column:
