@@ -38,10 +38,12 @@ def _valid(spark, root) -> DataFrame:
 
 
 def load_cover_plots(spark: SparkSession, root: str) -> DataFrame:
+    """Valid parcels (all features present, class 1-7) with the class as a double."""
     return _valid(spark, root)
 
 
 def cover_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid parcels per cover type and their share, most frequent first."""
     counts = ranked_counts(_valid(spark, root), COVER_LABEL)
     total = counts.agg(F.sum("n").alias("_all"))
     return (counts.crossJoin(F.broadcast(total))
@@ -54,6 +56,7 @@ def _with_side(valid: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def cover_train_test_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """The train or test side of each parcel id, from a seeded hash of the id."""
     ids = _valid(spark, root).select(COVER_KEY).distinct()
     return _with_side(ids, seed)
 
@@ -65,6 +68,7 @@ def _feature_array(valid: DataFrame) -> DataFrame:
 
 
 def assemble_cover_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid parcel's 54 features as one array of doubles."""
     return _feature_array(_valid(spark, root))
 
 
@@ -87,12 +91,14 @@ def _fit_default(spark, root, seed: int = SEED):
 
 
 def cover_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted class and class probabilities of the default tree for every valid parcel."""
     model, data, _ = _fit_default(spark, root)
     return C.predict_classes(model, data).select(
         COVER_KEY, "side", COVER_LABEL, "prediction", "probability")
 
 
 def cover_tree_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The default tree's leaves: path tests, predicted class and train rows reaching each."""
     model, data, names = _fit_default(spark, root)
     train = (data.where(F.col("side") == "train")
              .select(vector_to_array("features").alias("features_array")))
@@ -100,6 +106,7 @@ def cover_tree_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cover_feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    """Impurity-based importance of each feature in the default tree, highest first."""
     model, _, names = _fit_default(spark, root)
     return C.feature_importances(spark, model, names)
 
@@ -121,6 +128,7 @@ def _grid_inputs(data: DataFrame, seed: int = SEED):
 
 
 def cover_tree_grid_search(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Validation accuracy of the 16 tree settings, each fitted on the same fit/validation split."""
     data, _ = _model_input(spark, _valid(spark, root), seed)
     _, fit, validation = _grid_inputs(data, seed)
     return C.grid_search(spark, fit, validation, COVER_LABEL, seed=seed)
@@ -140,6 +148,7 @@ def _best_report(spark, data, grid: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def cover_best_model_report(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """The best grid setting, its validation accuracy, and its test accuracy after refitting on all train rows."""
     data, _ = _model_input(spark, _valid(spark, root), seed)
     _, fit, validation = _grid_inputs(data, seed)
     grid = C.grid_search(spark, fit, validation, COVER_LABEL, seed=seed)
@@ -218,18 +227,22 @@ def _rule_predictions(spark, root) -> DataFrame:
 
 
 def rule_prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the fixed elevation rule over the valid parcels."""
     return M.accuracy(_rule_predictions(spark, root))
 
 
 def rule_prediction_weighted_f1(spark: SparkSession, root: str) -> DataFrame:
+    """Label-weighted F1 of the elevation rule."""
     return M.weighted_f1(_rule_predictions(spark, root))
 
 
 def rule_confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per (true class, rule prediction)."""
     return M.confusion_counts(_rule_predictions(spark, root))
 
 
 def rule_confusion_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """The elevation rule's confusion matrix with one column per class 1-7."""
     return M.confusion_pivot(_rule_predictions(spark, root), COVER_CLASSES)
 
 

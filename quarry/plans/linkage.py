@@ -30,36 +30,44 @@ def read_pair_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of parsed pairs; header, empty and rejected lines are not pairs."""
     return row_count(_pairs(spark, root))
 
 
 def pair_match_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs per match flag, most frequent first."""
     return ranked_counts(_pairs(spark, root), "is_match")
 
 
 def pair_column_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of each numeric pair column."""
     return column_summary(_pairs(spark, root), NUMERIC_FIELDS)
 
 
 def pair_summary_long(spark: SparkSession, root: str) -> DataFrame:
+    """The column summary as one double per (statistic, column); null where a statistic is undefined."""
     return summary_long(pair_column_summary(spark, root))
 
 
 def pair_match_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's score: the sum of the last-name, postcode and three birth-date comparisons, nulls as 0."""
     return match_score(_pairs(spark, root)).select("line_no", "id_1", "id_2", "score", "is_match")
 
 
 def pair_threshold_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair once per threshold (4.0, 2.0) with whether its score reaches it."""
     scored = pair_match_scores(spark, root)
     return flag_threshold(scored, THRESHOLDS).select(
         "line_no", "threshold", "score", "above", "is_match")
 
 
 def pair_threshold_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs above and below each threshold, split by match flag; an empty cell is null."""
     return threshold_crosstab(match_score(_pairs(spark, root)), THRESHOLDS)
 
 
 def pair_score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs per exact score and match flag, the table from which a threshold is chosen."""
     return score_distribution(match_score(_pairs(spark, root)))
 
 

@@ -44,32 +44,39 @@ def _canonical(spark, root):
 
 
 def ingest_play_log(spark: SparkSession, root: str) -> DataFrame:
+    """Valid play-log lines as (line_no, user_id, artist_id, n_plays); malformed lines are left out."""
     return _plays(spark, root)
 
 
 def ingest_artist_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog lines as (line_no, artist_id, trimmed name); lines without a tab or an integer id are left out."""
     return _catalog(spark, root)
 
 
 def ingest_artist_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """One canonical id per variant id, the last valid line winning."""
     return _aliases(spark, root)
 
 
 def play_id_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest and largest user and artist ids of the parsed log, as written."""
     r = column_ranges(_plays(spark, root), ["user_id", "artist_id"])
     return r.select("min_user_id", "max_user_id", "min_artist_id", "max_artist_id")
 
 
 def canonical_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed log with aliased artist ids replaced by their canonical id (one hop, rows not merged)."""
     return _canonical(spark, root).select("line_no", "user_id", "artist_id", "n_plays")
 
 
 def canonical_play_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total plays and lines per (user, canonical artist)."""
     return R.play_totals(_canonical(spark, root)).select(
         "user_id", "artist_id", "total_plays", "n_lines")
 
 
 def unresolved_alias_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Aliases whose target is itself an alias, with the id the second hop would reach."""
     return R.alias_chains(_aliases(spark, root))
 
 
@@ -109,6 +116,7 @@ def artist_listener_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_artists_by_id(spark: SparkSession, root: str,
                          ids: Sequence[int] = DEFAULT_LOOKUP_IDS) -> DataFrame:
+    """Catalog lines whose artist id is in ``ids``."""
     return _catalog(spark, root).where(F.col("artist_id").isin([int(i) for i in ids]))
 
 
@@ -120,6 +128,7 @@ def _history(plays: DataFrame, user_id: int) -> DataFrame:
 
 
 def user_history_artists(spark: SparkSession, root: str, user_id: int = DEFAULT_USER) -> DataFrame:
+    """The canonical artists one listener played, with line and play counts."""
     return _history(_canonical(spark, root), user_id)
 
 
@@ -130,6 +139,7 @@ def history_names(catalog: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def user_history_names(spark: SparkSession, root: str, user_id: int = DEFAULT_USER) -> DataFrame:
+    """Catalog lines of the artists one listener played, each line once."""
     return history_names(_catalog(spark, root), _history(_canonical(spark, root), user_id))
 
 
@@ -139,6 +149,7 @@ def attach_names(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def top_artist_names(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The five most played canonical artists, ranked, with every catalog name they have."""
     totals = R.play_totals(_canonical(spark, root), ["artist_id"])
     top = (totals.orderBy(F.desc("total_plays"), F.asc("artist_id")).limit(n)
            .withColumn("_k", F.lit(1)))
@@ -166,16 +177,19 @@ def _fit(spark, root, training=None):
 
 
 def item_latent_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Each artist's latent vector from implicit-feedback ALS on the canonical log."""
     model, _ = _fit(spark, root)
     return R.item_factors(model)
 
 
 def user_latent_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's latent vector from the same fit."""
     model, _ = _fit(spark, root)
     return R.user_factors(model)
 
 
 def score_user_artist_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted preference (factor dot product) for every played (user, artist)."""
     model, training = _fit(spark, root)
     pairs = training.select("user_id", "artist_id").distinct()
     return R.score_pairs(model, pairs).select("user_id", "artist_id", "prediction")
@@ -183,22 +197,26 @@ def score_user_artist_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, root: str,
                     users: Sequence[int] = (DEFAULT_USER,)) -> DataFrame:
+    """Every listed user paired with every artist of the canonical log."""
     return R.candidate_pairs(spark, users, _canonical(spark, root))
 
 
 def recommend_for_users(spark: SparkSession, root: str,
                         users: Sequence[int] = (DEFAULT_USER,), n: int = 5) -> DataFrame:
+    """Top artists per listed user, played ones included, ties to the smaller id."""
     model, _ = _fit(spark, root)
     return R.recommend_for_users(spark, model, users, n)
 
 
 def recommend_unheard(spark: SparkSession, root: str,
                       users: Sequence[int] = (DEFAULT_USER,), n: int = 5) -> DataFrame:
+    """Top artists per listed user among artists that user never played."""
     model, training = _fit(spark, root)
     return R.recommend_for_users(spark, model, users, n, seen=training)
 
 
 def recommend_all_users(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Top artists for every listener in one batch."""
     model, _ = _fit(spark, root)
     return R.recommend_all(model, n)
 

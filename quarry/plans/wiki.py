@@ -118,31 +118,38 @@ class WikiCorpus:
 
 
 def extract_wiki_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed page records with a non-empty body: offset, page id, title, namespace, redirect target, body."""
     return WikiCorpus(spark, root).pages.select(
         KEY, "page_id", "title", "ns", "redirect_title", "body")
 
 
 def clean_wiki_markup(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's body reduced from wiki markup to plain text."""
     return WikiCorpus(spark, root).text
 
 
 def tokenize_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's runs of letters and digits, in order."""
     return WikiCorpus(spark, root).tokens
 
 
 def lemmatize_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's tokens mapped to dictionary lemmas, order and repeats kept."""
     return WikiCorpus(spark, root).lemma_terms.select(KEY, "title", "lemmas")
 
 
 def read_stop_words(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct stop-word entries exactly as stored."""
     return W.read_stop_words(read_table(spark, root, "stop_words"))
 
 
 def filter_page_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's lemmas that are long, alphabetic and not stop words, lower-cased."""
     return WikiCorpus(spark, root).lemma_terms.select(KEY, "title", "terms")
 
 
 def filter_short_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pages with at least two terms: the documents of the TF-IDF matrix."""
     return WikiCorpus(spark, root).documents
 
 
@@ -153,6 +160,7 @@ def assign_doc_ids(docs: DataFrame) -> DataFrame:
 
 
 def assign_page_ids(spark: SparkSession, root: str) -> DataFrame:
+    """A unique 64-bit id for every document."""
     return assign_doc_ids(WikiCorpus(spark, root).documents)
 
 
@@ -165,26 +173,32 @@ def duplicate_titles(pages: DataFrame) -> DataFrame:
 
 
 def duplicate_page_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles on more than one page record, with the latest record's offset and page id."""
     return duplicate_titles(WikiCorpus(spark, root).pages)
 
 
 def build_term_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent terms with their 0-based indexes."""
     return WikiCorpus(spark, root).vocabulary
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each vocabulary term in each document."""
     return WikiCorpus(spark, root).tf.select(KEY, "term_id", "term", "tf")
 
 
 def inverse_document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Document frequency and smoothed idf of each vocabulary term."""
     return WikiCorpus(spark, root).idf
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weight of each vocabulary term in each document, unnormalised."""
     return WikiCorpus(spark, root).weights
 
 
 def tfidf_sparse_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The TF-IDF matrix as one sparse vector (indices, values) per document."""
     return WikiCorpus(spark, root).sparse_vectors()
 
 
