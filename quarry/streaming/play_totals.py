@@ -30,8 +30,28 @@ def _write_updates(batch: DataFrame, batch_id: int, table_path: str) -> None:
 def start_play_totals(spark: SparkSession, source: str, aliases: DataFrame, table_path: str,
                       quarantine_path: str, checkpoint_path: str,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the totals query and the quarantine query; returns both handles."""
+                      available_now: bool = True,
+                      state_partitions: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the totals query and the quarantine query; returns both handles.
+
+    ``state_partitions`` sets how many partitions hold the running totals.
+    Spark fixes that number in the checkpoint when the query first starts,
+    so size it for the expected number of keys; it is applied only while
+    the queries start, and the session's setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return _start(spark, source, aliases, table_path, quarantine_path, checkpoint_path,
+                      max_files_per_trigger, available_now)
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _start(spark, source, aliases, table_path, quarantine_path, checkpoint_path,
+           max_files_per_trigger, available_now):
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
