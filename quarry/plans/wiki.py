@@ -39,8 +39,10 @@ class WikiCorpus:
         self.spark = spark
         self.root = root
         self.vocab_size = vocab_size
-        n = partitions or max(default_parallelism(spark), 1)
         raw = records if records is not None else read_table(spark, root, "page_xml", spread=False)
+        # At least one partition per core, and never fewer than the input's
+        # own splits, so partitions stay near the reader's split size.
+        n = partitions or max(default_parallelism(spark), raw.rdd.getNumPartitions(), 1)
         self.records = raw.repartition(n, KEY)
 
     @cached_property
