@@ -142,23 +142,46 @@ def recommend_for_users(spark: SparkSession, model: ALSModel, users: Sequence[in
 
 
 def recommend_all(model: ALSModel, n: int = 5, user_col: str = "user_id",
-                  item_col: str = "artist_id", tie_window: int = 5) -> DataFrame:
+                  item_col: str = "artist_id", tie_window: int = 5,
+                  spark: SparkSession | None = None) -> DataFrame:
     """Top ``n`` items for every user, using MLlib's blocked all-pairs ranking.
 
     MLlib orders equal scores arbitrarily, so ``n + tie_window`` candidates
-    are fetched per user and re-ranked by score, then smaller item id; ties
-    at the cut are resolved exactly unless more than ``tie_window`` further
-    items share the cut-off score.
+    are fetched per user and re-ranked by score, then smaller item id.  A
+    user whose n-th and last fetched candidates share a score may have more
+    tied items beyond the window; such users (counted first, and handled
+    while there are at most ``MAX_BROADCAST_USERS``) are ranked again over
+    every item by :func:`recommend_for_users`.
     """
-    recs = model.recommendForAllUsers(n + max(0, tie_window))
+    k = n + max(0, tie_window)
+    recs = model.recommendForAllUsers(k)
     ordered = F.array_sort(
         "recommendations",
         lambda a, b: F.when(a["rating"] > b["rating"], -1)
         .when(a["rating"] < b["rating"], 1)
         .when(a[item_col] < b[item_col], -1)
         .when(a[item_col] > b[item_col], 1).otherwise(0))
-    top = F.slice(ordered, 1, n)
-    return (recs.select(user_col, F.posexplode(top).alias("pos", "rec"))
+    ranked = recs.select(user_col, ordered.alias("recs"))
+    open_tie = ((F.size("recs") >= k) & (tie_window > 0)
+                & (F.get(F.col("recs"), n - 1)["rating"] == F.get(F.col("recs"), k - 1)["rating"]))
+    ranked = ranked.withColumn("_open_tie", open_tie)
+    fast = (ranked.where(~F.col("_open_tie"))
+            .select(user_col, F.posexplode(F.slice("recs", 1, n)).alias("pos", "rec"))
             .select(user_col, (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col(f"rec.{item_col}").alias(item_col),
                     F.col("rec.rating").alias("score")))
+    if spark is None or tie_window <= 0:
+        return fast
+    tied = ranked.where(F.col("_open_tie")).select(user_col)
+    n_tied = tied.count()
+    if n_tied == 0 or n_tied > MAX_BROADCAST_USERS:
+        if n_tied:
+            fast = fast.unionByName(
+                ranked.where(F.col("_open_tie"))
+                .select(user_col, F.posexplode(F.slice("recs", 1, n)).alias("pos", "rec"))
+                .select(user_col, (F.col("pos") + 1).cast("int").alias("rank"),
+                        F.col(f"rec.{item_col}").alias(item_col),
+                        F.col("rec.rating").alias("score")))
+        return fast
+    ids = [r[0] for r in tied.collect()]
+    return fast.unionByName(recommend_for_users(spark, model, ids, n, None, user_col, item_col))

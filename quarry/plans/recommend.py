@@ -218,7 +218,7 @@ def recommend_unheard(spark: SparkSession, root: str,
 def recommend_all_users(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Top artists for every listener in one batch."""
     model, _ = _fit(spark, root)
-    return R.recommend_all(model, n)
+    return R.recommend_all(model, n, spark=spark)
 
 
 def artist_recommendation_job(spark: SparkSession, root: str, user_id: int = DEFAULT_USER,
