@@ -264,7 +264,7 @@ VALID_PLOTS_SQL = f"""WITH valid AS (
 ), rule AS (
   SELECT Cover_Type AS label,
     CASE WHEN Elevation >= 3340 THEN 7.0 WHEN Elevation >= 3080 THEN 1.0
-         WHEN Elevation >= 2520 THEN 2.0 ELSE 3.0 END AS prediction
+         WHEN Elevation >= 2520 THEN 2.0 ELSE 3.0 END::DOUBLE AS prediction
   FROM valid
 )"""
 

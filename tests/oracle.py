@@ -46,8 +46,15 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+DUCK_TO_SPARK = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string",
+                 "BOOLEAN": "boolean", "FLOAT": "float", "DOUBLE[]": "array<double>",
+                 "INTEGER[]": "array<int>", "VARCHAR[]": "array<string>", "FLOAT[]": "array<float>"}
+
+
 def assert_matches_sql(df, sql: str, root: str, rel: float = 1e-9, ordered: bool = False):
     con = duck(root)
+    expected_types = [(r[0], DUCK_TO_SPARK.get(r[1], r[1])) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+    assert df.dtypes == expected_types, (df.dtypes, expected_types)
     expected = [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
     expected_cols = [d[0] for d in con.description]
     got = rows_of_spark(df)
