@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -165,6 +166,10 @@ def recommend_all(model: ALSModel, n: int = 5, user_col: str = "user_id",
     open_tie = ((F.size("recs") >= k) & (tie_window > 0)
                 & (F.get(F.col("recs"), n - 1)["rating"] == F.get(F.col("recs"), k - 1)["rating"]))
     ranked = ranked.withColumn("_open_tie", open_tie)
+    if spark is not None and tie_window > 0:
+        # The blocked all-pairs ranking is the costly step; keep its k rows
+        # per user so that the tie count and the result read it once.
+        ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     fast = (ranked.where(~F.col("_open_tie"))
             .select(user_col, F.posexplode(F.slice("recs", 1, n)).alias("pos", "rec"))
             .select(user_col, (F.col("pos") + 1).cast("int").alias("rank"),
