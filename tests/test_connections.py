@@ -12,7 +12,7 @@ from tests.oracle import assert_matches_sql
 
 @pytest.mark.parametrize("name", [
     "load_connections", "connection_label_counts", "index_connection_categories",
-    "one_hot_connection_categories"])
+    "one_hot_connection_categories", "connection_feature_vectors"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reports_match_sql(spark, data_root, folder, name):
     import os
