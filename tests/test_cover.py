@@ -106,3 +106,24 @@ def test_tree_confusion_pivot(spark, sf001):
     test_rows = data.where("side = 'test'").count()
     assert sum(sum(r[1:]) for r in rows) == test_rows
     assert [r.label for r in rows] == sorted(r.label for r in rows)
+
+
+def test_tree_rules_with_categorical_splits(spark):
+    from pyspark.ml.feature import StringIndexer
+    from pyspark.sql import functions as F
+    # made-up rows: the class follows the colour, a categorical feature
+    rows = [(c, float(i % 3), 1.0 if c in ("red", "blue") else 2.0)
+            for i, c in enumerate(["red", "blue", "green", "grey"] * 10)]
+    df = spark.createDataFrame(rows, "colour string, x double, label double")
+    df = StringIndexer(inputCol="colour", outputCol="colour_idx").fit(df).transform(df)
+    df = C.with_class_count(C.assemble_features(df, ["colour_idx", "x"]), "label", 3)
+    model = C.fit_decision_tree(df, "label")
+    leaves = C.tree_leaves(model)
+    assert any(op in ("in", "not in") for leaf in leaves for _, op, _ in leaf["tests"])
+    arr = df.select(vector_to_array("features").alias("features_array"))
+    rules = C.tree_rules(spark, model, arr, ["colour_idx", "x"]).collect()
+    assert sum(r.n_rows for r in rules) == df.count()
+    assert any(" in {" in c for r in rules for c in r.conditions)
+    pred = {tuple(r.features): r.prediction for r in model.transform(df).select("features", "prediction").collect()}
+    for r in rules:
+        assert r.prediction in set(pred.values())
