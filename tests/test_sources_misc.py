@@ -6,6 +6,7 @@ from quarry.operators.linkage import match_score, threshold_crosstab
 from quarry.operators.profile import describe_columns
 from quarry.sources.pairs import read_csv_header, read_csv_positional
 
+# record-pair comparisons made up for the test, including all-null and boundary scores
 GOLDEN_CSV = """id_1,id_2,cmp_fname_c1,cmp_fname_c2,cmp_lname_c1,cmp_lname_c2,cmp_sex,cmp_bd,cmp_bm,cmp_by,cmp_plz,is_match
 1,2,1,?,1,?,1,1,1,1,1,TRUE
 3,4,0.75,0.5,1,?,1,1,1,1,?,TRUE

@@ -39,6 +39,7 @@ def test_read_xml_dump(spark):
     folder = tempfile.mkdtemp(prefix="dump-")
     path = os.path.join(folder, "dump.xml")
     with open(path, "w", encoding="utf-8") as f:
+        # a tiny dump made up for the test: preamble, three pages, trailer
         f.write('<mediawiki>\n  <siteinfo><sitename>x</sitename></siteinfo>\n')
         for i in range(1, 4):
             f.write(f'  <page>\n    <title>T{i}</title>\n    <ns>0</ns>\n    <id>{i}</id>\n'
