@@ -42,3 +42,19 @@ def test_top_n_limits_each_task_before_the_shuffle(spark):
     partial = plan.find("WindowGroupLimit")
     assert "Partial" in plan and partial >= 0
     assert plan.rfind("Exchange") > plan.find("Final")
+
+
+def test_alias_resolution_does_not_shuffle_the_log(spark):
+    plays = spark.createDataFrame([(i, i % 5, 100 + i % 7, 1) for i in range(100)],
+                                  "line_no long, user_id int, artist_id int, n_plays int")
+    aliases = spark.createDataFrame([(101, 100), (102, 100)], "variant_id int, canonical_id int")
+    plan = _plan(R.canonicalize_ids(plays, aliases))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_listener_profile_counts_distinct_in_two_levels(spark, sf0001):
+    from quarry.plans import recommend as P
+    plan = _plan(P.listener_activity_profile(spark, sf0001))
+    assert "Expand" not in plan
+    assert "count(distinct" not in plan.lower()
