@@ -67,7 +67,7 @@ def _runs_at_anchors(length: int, seed: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(one[starts].view(np.int64)), pa.array(two[starts].view(np.int64)),
                      pa.array(np.full(len(starts), doc_id.as_py(), np.int64)),
-                     pa.array(np.full(len(starts), version.as_py(), np.int64)), pa.array(starts.astype(np.int64))],
+                     pa.array(np.full(len(starts), version.as_py(), np.int64)), pa.array(starts.astype(np.int32))],
                     names=["one", "two", "doc_id", "version", "start"])
     return emit
 
@@ -124,8 +124,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> Dat
     seeds = anchored.join(shared, "anchor").groupBy(*key).agg(F.collect_list("anchor").alias("anchors"))
     seeded = rows.join(seeds, key).dropDuplicates(key).select(*key, "text", "anchors").checkpoint()
 
+    # The runs are many but quick to find again, so they are not stored for their two uses.
     runs = seeded.mapInArrow(_runs_at_anchors(length, seed),
-                             "one long, two long, doc_id long, version long, start long").checkpoint()
+                             "one long, two long, doc_id long, version long, start int")
     earliest = (runs.groupBy("one", "two").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                 .where("low < high").select("one", "two", "low"))
     repeats = (runs.join(earliest, ["one", "two"]).where("doc_id > low")
