@@ -139,7 +139,7 @@ def train_languages(docs: DataFrame, sample: int = SAMPLE, buckets: int = BUCKET
 
     labelled = docs.where("lang is not null and text is not null and doc_id is not null")
     chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = with_results(labelled.select("doc_id", "lang", "text").join(chosen, "doc_id"), make,
+    rows = with_results(labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id"), make,
                         "at array<int>, n array<long>", keep=["doc_id", "lang"]).toPandas()
     if rows.empty:
         raise ValueError("no row has both a text and a lang to learn from")

@@ -176,7 +176,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE,
     firsts = (signed.where("digest is not null and doc_id is not null").groupBy("digest")
               .agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands")))
     banded = firsts.select("first", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
+    # Stored, so that the join shuffles both sides plainly and Spark can split a very common band.
+    shared = (banded.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+              .where("low < high").checkpoint())
     maybe = connected_components(banded.join(shared, "band").select(F.col("first").alias("a"), F.col("low").alias("b")))
 
     sizes = (maybe.join(signed.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")

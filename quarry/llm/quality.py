@@ -103,13 +103,14 @@ def fit_ranking(good: np.ndarray, bad: np.ndarray, accept: float = ACCEPT, pairs
 def train_ranking(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, accept: float = ACCEPT) -> RankingModel:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of ``doc_id``.
 
-    Only the statistics of these documents reach the driver.  Labels other
+    The chosen ids go to every task, and only the statistics of these documents
+    reach the driver.  Labels other
     than 0 and 1 are ignored.  Without both kinds there is nothing to prefer,
     and every document gets the score ``accept``.
     """
     chosen = (labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = with_results(docs.select("doc_id", "text").join(chosen, "doc_id"),
+    rows = with_results(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
                         lambda: (lambda measure: lambda text: (measure(text),))(TextStatistics()),
                         "statistics array<double>", keep=["doc_id", "quality"]).toPandas()
     rows = rows.sort_values("doc_id")

@@ -120,7 +120,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> Dat
               .agg(F.min(F.struct(*key)).alias("first"), F.min_by("anchors", F.struct(*key)).alias("anchors")))
     anchored = firsts.select("first.*", F.explode("anchors").alias("anchor"))
     shared = (anchored.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("anchor"))
+              .where("low < high").select("anchor").checkpoint())
+    # Joins with a stored table shuffle both sides plainly, so Spark can split a very common key.
     seeds = anchored.join(shared, "anchor").groupBy(*key).agg(F.collect_list("anchor").alias("anchors"))
     seeded = rows.join(seeds, key).dropDuplicates(key).select(*key, "text", "anchors").checkpoint()
 
@@ -128,7 +129,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> Dat
     runs = seeded.mapInArrow(_runs_at_anchors(length, seed),
                              "one long, two long, doc_id long, version long, start int")
     earliest = (runs.groupBy("one", "two").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                .where("low < high").select("one", "two", "low"))
+                .where("low < high").select("one", "two", "low").checkpoint())
     repeats = (runs.join(earliest, ["one", "two"]).where("doc_id > low")
                .groupBy(*key).agg(F.collect_list("start").alias("starts")))
     cut = (seeded.select(*key, "text").join(repeats, key)
