@@ -27,7 +27,7 @@ from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import table_path
 
 LENGTH = 50
-SEED = 20
+SEED = 16
 SECOND = 0x5851F42D4C957F2D  # sets the second half of a run's hash apart from the first
 
 
@@ -118,12 +118,12 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> Dat
                             keep=key).checkpoint()
     firsts = (profiles.where(F.col("n_words") >= length).groupBy("text_sha256")
               .agg(F.min(F.struct(*key)).alias("first"), F.min_by("anchors", F.struct(*key)).alias("anchors")))
-    anchored = firsts.select("first.*", F.explode("anchors").alias("anchor"))
+    anchored = firsts.select("first.doc_id", F.explode("anchors").alias("anchor"))
     shared = (anchored.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("anchor").checkpoint())
     # Joins with a stored table shuffle both sides plainly, so Spark can split a very common key.
-    seeds = anchored.join(shared, "anchor").groupBy(*key).agg(F.collect_list("anchor").alias("anchors"))
-    seeded = rows.join(seeds, key).dropDuplicates(key).select(*key, "text", "anchors").checkpoint()
+    seeds = anchored.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    seeded = rows.join(seeds, "doc_id").dropDuplicates(key).select(*key, "text", "anchors").checkpoint()
 
     # The runs are many but quick to find again, so they are not stored for their two uses.
     runs = seeded.mapInArrow(_runs_at_anchors(length, seed),
