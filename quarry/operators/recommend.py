@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import array_dot
 from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from quarry.session import ensure_checkpoint_dir
 
 
 def canonicalize_ids(plays: DataFrame, aliases: DataFrame, item_col: str = "artist_id",
@@ -104,19 +104,28 @@ def top_n_per_key(scored: DataFrame, key: str, score: str, tiebreak: str, n: int
 MAX_BROADCAST_USERS = 10_000
 
 
+def _rank_items(ufac: DataFrame, ifac: DataFrame, n: int, user_col: str, item_col: str) -> DataFrame:
+    """Every user of ``ufac`` against every item of ``ifac``; keeps the ``n`` best per user."""
+    scored = (ifac.select(item_col, F.col("features").alias("ifeat"))
+              .crossJoin(ufac.select(user_col, F.col("features").alias("ufeat")))
+              .select(user_col, item_col, array_dot("ufeat", "ifeat").cast("float").alias("score")))
+    return (top_n_per_key(scored, user_col, "score", item_col, n)
+            .select(user_col, F.col("rank").cast("int"), item_col, "score"))
+
+
 def _recommend_chunk(spark: SparkSession, model: ALSModel, users: Sequence[int], n: int,
                      seen: DataFrame | None, user_col: str, item_col: str) -> DataFrame:
     listed = _users_frame(spark, users, user_col)
-    ufac = (user_factors(model, user_col)
-            .join(F.broadcast(listed), user_col, "left_semi")
-            .select(user_col, F.col("features").alias("ufeat")))
-    ifac = item_factors(model, item_col).select(item_col, F.col("features").alias("ifeat"))
-    scored = (ifac.crossJoin(F.broadcast(ufac))
-              .select(user_col, item_col, array_dot("ufeat", "ifeat").cast("float").alias("score")))
-    if seen is not None:
-        had = (seen.join(F.broadcast(listed), user_col, "left_semi")
-               .select(user_col, item_col).distinct())
-        scored = scored.join(had, [user_col, item_col], "left_anti")
+    ufac = F.broadcast(user_factors(model, user_col).join(F.broadcast(listed), user_col, "left_semi"))
+    ifac = item_factors(model, item_col)
+    if seen is None:
+        return _rank_items(ufac, ifac, n, user_col, item_col)
+    had = (seen.join(F.broadcast(listed), user_col, "left_semi")
+           .select(user_col, item_col).distinct())
+    scored = (ifac.select(item_col, F.col("features").alias("ifeat"))
+              .crossJoin(ufac.select(user_col, F.col("features").alias("ufeat")))
+              .select(user_col, item_col, array_dot("ufeat", "ifeat").cast("float").alias("score"))
+              .join(had, [user_col, item_col], "left_anti"))
     return (top_n_per_key(scored, user_col, "score", item_col, n)
             .select(user_col, F.col("rank").cast("int"), item_col, "score"))
 
@@ -143,50 +152,33 @@ def recommend_for_users(spark: SparkSession, model: ALSModel, users: Sequence[in
 
 
 def recommend_all(model: ALSModel, n: int = 5, user_col: str = "user_id",
-                  item_col: str = "artist_id", tie_window: int = 5,
-                  spark: SparkSession | None = None) -> DataFrame:
-    """Top ``n`` items for every user, using MLlib's blocked all-pairs ranking.
-
-    MLlib orders equal scores arbitrarily, so ``n + tie_window`` candidates
-    are fetched per user and re-ranked by score, then smaller item id.  A
-    user whose n-th and last fetched candidates share a score may have more
-    tied items beyond the window; such users (counted first, and handled
-    while there are at most ``MAX_BROADCAST_USERS``) are ranked again over
-    every item by :func:`recommend_for_users`.
+                  item_col: str = "artist_id", tie_window: int = 5) -> DataFrame:
+    """Top ``n`` items for every user, ties to the smaller item id.
+
+    MLlib's blocked ranking gives ``n + tie_window`` candidates per user in
+    arbitrary order of equal scores; they are ranked again by score and id.
+    Where the n-th and the last candidate tie, more items may tie beyond the
+    window, so these users are ranked over all items.  Items with equal
+    factors tie for everyone, so only the ``n`` smallest ids of each such
+    group take part there.  The users with open ties stay a table, whatever
+    their number.
     """
-    k = n + max(0, tie_window)
-    recs = model.recommendForAllUsers(k)
-    ordered = F.array_sort(
-        "recommendations",
-        lambda a, b: F.when(a["rating"] > b["rating"], -1)
-        .when(a["rating"] < b["rating"], 1)
-        .when(a[item_col] < b[item_col], -1)
-        .when(a[item_col] > b[item_col], 1).otherwise(0))
-    ranked = recs.select(user_col, ordered.alias("recs"))
-    open_tie = ((F.size("recs") >= k) & (tie_window > 0)
-                & (F.get(F.col("recs"), n - 1)["rating"] == F.get(F.col("recs"), k - 1)["rating"]))
-    ranked = ranked.withColumn("_open_tie", open_tie)
-    if spark is not None and tie_window > 0:
-        # The blocked all-pairs ranking is the costly step; keep its k rows
-        # per user so that the tie count and the result read it once.
-        ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-    fast = (ranked.where(~F.col("_open_tie"))
-            .select(user_col, F.posexplode(F.slice("recs", 1, n)).alias("pos", "rec"))
-            .select(user_col, (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col(f"rec.{item_col}").alias(item_col),
-                    F.col("rec.rating").alias("score")))
-    if spark is None or tie_window <= 0:
-        return fast
-    tied = ranked.where(F.col("_open_tie")).select(user_col)
-    n_tied = tied.count()
-    if n_tied == 0 or n_tied > MAX_BROADCAST_USERS:
-        if n_tied:
-            fast = fast.unionByName(
-                ranked.where(F.col("_open_tie"))
-                .select(user_col, F.posexplode(F.slice("recs", 1, n)).alias("pos", "rec"))
-                .select(user_col, (F.col("pos") + 1).cast("int").alias("rank"),
-                        F.col(f"rec.{item_col}").alias(item_col),
-                        F.col("rec.rating").alias("score")))
-        return fast
-    ids = [r[0] for r in tied.collect()]
-    return fast.unionByName(recommend_for_users(spark, model, ids, n, None, user_col, item_col))
+    k = n + max(1, tie_window)
+    best_first = lambda a, b: (
+        F.when(a["rating"] > b["rating"], -1).when(a["rating"] < b["rating"], 1)
+        .when(a[item_col] < b[item_col], -1).when(a[item_col] > b[item_col], 1).otherwise(0))
+    ensure_checkpoint_dir(model.userFactors.sparkSession)
+    # The blocked ranking is the costly step; its k rows per user are stored for both readers.
+    ranked = (model.recommendForAllUsers(k)
+              .select(user_col, F.array_sort("recommendations", best_first).alias("recs")).checkpoint())
+    rating = lambda i: F.get(F.col("recs"), F.lit(i))["rating"]
+    open_tie = (F.size("recs") >= k) & (rating(n - 1) == rating(k - 1))
+    settled = (ranked.where(~open_tie)
+               .select(user_col, F.posexplode(F.slice("recs", 1, n)).alias("pos", "rec"))
+               .select(user_col, (F.col("pos") + 1).cast("int").alias("rank"),
+                       F.col(f"rec.{item_col}").alias(item_col), F.col("rec.rating").alias("score")))
+    alike = Window.partitionBy("features").orderBy(item_col)
+    items = (item_factors(model, item_col).withColumn("_copy", F.row_number().over(alike))
+             .where(F.col("_copy") <= n).drop("_copy"))
+    tied = user_factors(model, user_col).join(ranked.where(open_tie).select(user_col), user_col, "left_semi")
+    return settled.unionByName(_rank_items(tied, items, n, user_col, item_col))

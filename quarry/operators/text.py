@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
-# Innermost template: "{{" then no brace, then "}}".
-TEMPLATE = r"\{\{[^{}]*\}\}"
+# Innermost template: "{{" up to "}}" with no other "{{" between.  Single braces may stand
+# inside, alone or around text, as in arguments and tables.  Possessive repeats keep the
+# match from recursing, however long the template is.
+TEMPLATE = r"\{\{[^{}]*+(?:(?:\{(?!\{)[^{}]*+\}|\{(?!\{)|\}(?!\}))[^{}]*+)*+\}\}"
 # Maximal runs of Unicode letters and digits.
 TOKEN = r"[\p{L}\p{N}]+"
 LETTERS_ONLY = r"^\p{L}+\z"

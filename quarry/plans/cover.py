@@ -37,9 +37,14 @@ def _valid(spark, root) -> DataFrame:
     return validate(read_table(spark, root, "cover_plots"))
 
 
-def load_cover_plots(spark: SparkSession, root: str) -> DataFrame:
-    """Valid parcels (all features present, class 1-7) with the class as a double."""
-    return _valid(spark, root)
+def load_cover_plots(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Valid parcels (all features present, class 1-7) with the class as a double.
+
+    Writes ``plots`` and ``rejected_plots``.
+    """
+    out = outputs or RunOutputs(spark, "load_cover_plots")
+    raw = read_table(spark, root, "cover_plots")
+    return out.write_accepted("plots", raw, validate(raw), rejected_cover_plots(raw))
 
 
 def cover_label_counts(spark: SparkSession, root: str) -> DataFrame:

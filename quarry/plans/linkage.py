@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.linkage import (THRESHOLDS, flag_threshold, match_score,
                                       score_distribution, threshold_crosstab)
 from quarry.operators.profile import column_summary, ranked_counts, row_count, summary_long
+from quarry.operators.tables import head_rows
 from quarry.plans.outputs import RunOutputs
 from quarry.sources.pairs import (NUMERIC_FIELDS, accepted_pairs, parse_pair_lines,
                                   read_pair_blocks as parse_blocks, rejected_pairs)
@@ -24,9 +25,16 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
     return parse_blocks(read_table(spark, root, "pair_lines"))
 
 
-def read_pair_blocks(spark: SparkSession, root: str) -> DataFrame:
-    """Typed record pairs, one per accepted data line."""
-    return _pairs(spark, root)
+def read_pair_blocks(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Typed record pairs, one per accepted data line; writes ``pairs`` and ``rejected_pairs``."""
+    out = outputs or RunOutputs(spark, "read_pair_blocks")
+    parsed = parse_pair_lines(read_table(spark, root, "pair_lines"))
+    return out.write_accepted("pairs", parsed, accepted_pairs(parsed), rejected_pairs(parsed))
+
+
+def preview_pair_blocks(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first ``n`` record pairs in file order, the same on every run."""
+    return head_rows(_pairs(spark, root), n, ["line_no"])
 
 
 def pair_row_count(spark: SparkSession, root: str) -> DataFrame:

@@ -48,3 +48,11 @@ class RunOutputs:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
+
+    def write_accepted(self, name: str, parsed: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+        """Write both sides of one parse, ``name`` and ``rejected_<name>``; returns the accepted rows."""
+        parsed.persist()
+        self.write(f"rejected_{name}", rejected, read_back=False)
+        result = self.write(name, accepted)
+        parsed.unpersist()
+        return result

@@ -22,8 +22,7 @@ from quarry.sources.tables import read_table
 from quarry.session import default_parallelism
 
 DEFAULT_USER = 999001
-# Artist ids that are looked up by default in the catalog.
-DEFAULT_LOOKUP_IDS = (1003929, 1208690, 1003926)
+RATINGS_PER_BLOCK = 5_000_000
 ALS_PARAMS = dict(rank=10, reg=0.01, alpha=1.0, max_iter=5, seed=42)
 
 
@@ -43,19 +42,35 @@ def _canonical(spark, root):
     return R.canonicalize_ids(_plays(spark, root), _aliases(spark, root))
 
 
-def ingest_play_log(spark: SparkSession, root: str) -> DataFrame:
-    """Valid play-log lines as (line_no, user_id, artist_id, n_plays); malformed lines are left out."""
-    return _plays(spark, root)
+def _ingest(spark, root, table: str, name: str, parse, accept, outputs: RunOutputs | None) -> DataFrame:
+    """Parse a table of lines once and write its accepted and rejected lines."""
+    out = outputs or RunOutputs(spark, f"ingest_{name}")
+    parsed = parse(read_table(spark, root, table))
+    return out.write_accepted(name, parsed, accept(parsed), S.rejected_lines(parsed))
 
 
-def ingest_artist_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog lines as (line_no, artist_id, trimmed name); lines without a tab or an integer id are left out."""
-    return _catalog(spark, root)
+def _accepted(*columns: str):
+    return lambda parsed: parsed.where(F.col("reject_reason").isNull()).select(*columns)
 
 
-def ingest_artist_aliases(spark: SparkSession, root: str) -> DataFrame:
-    """One canonical id per variant id, the last valid line winning."""
-    return _aliases(spark, root)
+def ingest_play_log(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Valid play-log lines as (line_no, user_id, artist_id, n_plays); writes ``plays`` and ``rejected_plays``."""
+    return _ingest(spark, root, "play_lines", "plays", S.parse_play_lines,
+                   _accepted("line_no", "user_id", "artist_id", "n_plays"), outputs)
+
+
+def ingest_artist_catalog(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Catalog lines with a tab and an integer id as (line_no, artist_id, trimmed name).
+
+    Writes ``catalog`` and ``rejected_catalog``.
+    """
+    return _ingest(spark, root, "artist_lines", "catalog", S.parse_catalog_lines,
+                   _accepted("line_no", "artist_id", "name"), outputs)
+
+
+def ingest_artist_aliases(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """One canonical id per variant id, the last valid line winning; writes ``aliases`` and ``rejected_aliases``."""
+    return _ingest(spark, root, "alias_lines", "aliases", S.parse_alias_lines, S.last_aliases, outputs)
 
 
 def play_id_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -64,15 +79,20 @@ def play_id_ranges(spark: SparkSession, root: str) -> DataFrame:
     return r.select("min_user_id", "max_user_id", "min_artist_id", "max_artist_id")
 
 
-def canonical_plays(spark: SparkSession, root: str) -> DataFrame:
-    """The parsed log with aliased artist ids replaced by their canonical id (one hop, rows not merged)."""
-    return _canonical(spark, root).select("line_no", "user_id", "artist_id", "n_plays")
+def canonical_plays(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """The parsed log with aliased artist ids replaced by their canonical id (one hop, rows not merged).
+
+    Writes ``canonical_plays``.
+    """
+    out = outputs or RunOutputs(spark, "canonical_plays")
+    return out.write("canonical_plays", _canonical(spark, root).select("line_no", "user_id", "artist_id", "n_plays"))
 
 
-def canonical_play_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Total plays and lines per (user, canonical artist)."""
-    return R.play_totals(_canonical(spark, root)).select(
-        "user_id", "artist_id", "total_plays", "n_lines")
+def canonical_play_totals(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Total plays and lines per (user, canonical artist); writes ``play_totals``."""
+    out = outputs or RunOutputs(spark, "canonical_play_totals")
+    return out.write("play_totals", R.play_totals(_canonical(spark, root)).select(
+        "user_id", "artist_id", "total_plays", "n_lines"))
 
 
 def unresolved_alias_chains(spark: SparkSession, root: str) -> DataFrame:
@@ -115,9 +135,13 @@ def artist_listener_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_artists_by_id(spark: SparkSession, root: str,
-                         ids: Sequence[int] = DEFAULT_LOOKUP_IDS) -> DataFrame:
-    """Catalog lines whose artist id is in ``ids``."""
-    return _catalog(spark, root).where(F.col("artist_id").isin([int(i) for i in ids]))
+                         ids: Sequence[int] | None = None) -> DataFrame:
+    """Catalog lines whose artist id is in ``ids``; by default the three ids on most lines, which have several names."""
+    catalog = _catalog(spark, root)
+    if ids is not None:
+        return catalog.where(F.col("artist_id").isin([int(i) for i in ids]))
+    most = catalog.groupBy("artist_id").count().orderBy(F.desc("count"), "artist_id").limit(3)
+    return catalog.join(F.broadcast(most), "artist_id", "left_semi").select("line_no", "artist_id", "name")
 
 
 def _history(plays: DataFrame, user_id: int) -> DataFrame:
@@ -158,9 +182,9 @@ def top_artist_names(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
             .select(F.col("rank").cast("int"), "artist_id", "total_plays", "name"))
 
 
-def als_blocks(spark: SparkSession, cap: int = 1024) -> int:
-    """User and item blocks for ALS: one per core, so every core solves a block."""
-    return max(1, min(default_parallelism(spark), cap))
+def als_blocks(training: DataFrame) -> int:
+    """User and item blocks for ALS: one per core, and more where a block would hold too many ratings."""
+    return max(default_parallelism(training.sparkSession), -(-training.count() // RATINGS_PER_BLOCK))
 
 
 def _training(spark, root) -> DataFrame:
@@ -173,7 +197,7 @@ def _training(spark, root) -> DataFrame:
 
 def _fit(spark, root, training=None):
     training = training if training is not None else _training(spark, root)
-    return R.fit_implicit_als(training, num_blocks=als_blocks(spark), **ALS_PARAMS), training
+    return R.fit_implicit_als(training, num_blocks=als_blocks(training), **ALS_PARAMS), training
 
 
 def item_latent_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -215,10 +239,13 @@ def recommend_unheard(spark: SparkSession, root: str,
     return R.recommend_for_users(spark, model, users, n, seen=training)
 
 
-def recommend_all_users(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """Top artists for every listener in one batch."""
-    model, _ = _fit(spark, root)
-    return R.recommend_all(model, n, spark=spark)
+def recommend_all_users(spark: SparkSession, root: str, n: int = 5, outputs: RunOutputs | None = None) -> DataFrame:
+    """Top artists for every listener in one batch; writes ``recommendations``."""
+    out = outputs or RunOutputs(spark, "recommend_all_users")
+    model, training = _fit(spark, root)
+    result = out.write("recommendations", R.recommend_all(model, n))
+    training.unpersist()
+    return result
 
 
 def artist_recommendation_job(spark: SparkSession, root: str, user_id: int = DEFAULT_USER,
@@ -252,7 +279,7 @@ def artist_recommendation_job(spark: SparkSession, root: str, user_id: int = DEF
     if training.rdd.getNumPartitions() < parts:
         training = training.repartition(parts)
     training = out.hold(training)
-    model = R.fit_implicit_als(training, num_blocks=als_blocks(spark), **ALS_PARAMS)
+    model = R.fit_implicit_als(training, num_blocks=als_blocks(training), **ALS_PARAMS)
     out.write("user_factors", R.user_factors(model), read_back=False)
     out.write("item_factors", R.item_factors(model), read_back=False)
     recs = R.recommend_for_users(spark, model, [user_id], n)
@@ -324,8 +351,9 @@ ARTIST_LISTENER_COUNTS_SQL = LISTENING_SQL + """
 SELECT artist_id, COUNT(DISTINCT user_id)::BIGINT AS n_listeners, COUNT(*)::BIGINT AS n_lines,
        SUM(n_plays)::BIGINT AS total_plays
 FROM canonical GROUP BY artist_id"""
-LOOKUP_ARTISTS_BY_ID_SQL = LISTENING_SQL + f"""
-SELECT line_no, artist_id, name FROM catalog WHERE artist_id IN {tuple(DEFAULT_LOOKUP_IDS)}"""
+LOOKUP_ARTISTS_BY_ID_SQL = LISTENING_SQL + """
+SELECT line_no, artist_id, name FROM catalog WHERE artist_id IN (
+  SELECT artist_id FROM catalog GROUP BY artist_id ORDER BY count(*) DESC, artist_id LIMIT 3)"""
 USER_HISTORY_ARTISTS_SQL = LISTENING_SQL + f"""
 SELECT artist_id, COUNT(*)::BIGINT AS n_lines, SUM(n_plays)::BIGINT AS total_plays
 FROM canonical WHERE user_id = {DEFAULT_USER} GROUP BY artist_id"""

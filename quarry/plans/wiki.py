@@ -119,10 +119,15 @@ class WikiCorpus:
                              self.documents, size, KEY)
 
 
-def extract_wiki_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed page records with a non-empty body: offset, page id, title, namespace, redirect target, body."""
-    return WikiCorpus(spark, root).pages.select(
-        KEY, "page_id", "title", "ns", "redirect_title", "body")
+def extract_wiki_pages(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Well-formed page records with a non-empty body: offset, page id, title, namespace, redirect target, body.
+
+    Writes ``pages``, and ``rejected_pages`` with the offsets of records that are not well-formed.
+    """
+    out = outputs or RunOutputs(spark, "extract_wiki_pages")
+    corpus = WikiCorpus(spark, root)
+    return out.write_accepted("pages", corpus.records, corpus.pages.select(
+        KEY, "page_id", "title", "ns", "redirect_title", "body"), corpus.rejected)
 
 
 def clean_wiki_markup(spark: SparkSession, root: str) -> DataFrame:

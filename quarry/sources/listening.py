@@ -65,12 +65,17 @@ def parse_alias_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_artist_aliases(lines: DataFrame) -> DataFrame:
+    """One ``canonical_id`` per ``variant_id`` from the alias lines."""
+    return last_aliases(parse_alias_lines(lines))
+
+
+def last_aliases(parsed: DataFrame) -> DataFrame:
     """One ``canonical_id`` per ``variant_id``: the valid line with the greatest line_no wins.
 
     ``max_by`` aggregates partially before the shuffle, so a variant repeated
     on many lines costs one row per map task.
     """
-    valid = parse_alias_lines(lines).where(F.col("reject_reason").isNull())
+    valid = parsed.where(F.col("reject_reason").isNull())
     return (valid.groupBy("variant_id")
             .agg(F.max_by("canonical_id", "line_no").alias("canonical_id")))
 

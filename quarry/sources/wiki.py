@@ -32,21 +32,28 @@ def read_xml_records(spark, path: str, tag: str = "page") -> DataFrame:
                     F.concat(F.expr("substring(value, _start)"), F.lit(close)).alias("xml")))
 
 
+# Anything but white space and comments after the root element.
+AFTER_PAGE = r"(?s)</page\s*>(?:\s|<!--.*?-->)*+\S"
+
+
 def parse_page_records(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Parse one ``<page>`` element per row with Spark's XML reader (JVM-side).
 
     Returns ``offset, page_id, title, ns, redirect_title, body, malformed``;
-    entities in the text are decoded by the parser.
+    entities in the text are decoded by the parser.  The parsed record passes
+    through a generator, which filters are not pushed below, so each record
+    is parsed once and where its row lies.
     """
-    p = F.from_xml(F.col(xml_col), PAGE_SCHEMA, XML_OPTIONS).alias("p")
-    return records.select("offset", p).select(
+    parsed = F.struct(F.from_xml(F.col(xml_col), PAGE_SCHEMA, XML_OPTIONS).alias("p"),
+                      F.col(xml_col).rlike(AFTER_PAGE).alias("goes_on"))
+    return records.select("offset", F.inline(F.array(parsed))).select(
         "offset",
         F.col("p.id").try_cast("bigint").alias("page_id"),
         F.col("p.title").alias("title"),
         F.col("p.ns").try_cast("int").alias("ns"),
         F.col("p.redirect._title").alias("redirect_title"),
         F.col("p.revision.text").alias("body"),
-        F.col("p._corrupt_record").isNotNull().alias("malformed"))
+        (F.col("p._corrupt_record").isNotNull() | F.col("goes_on")).alias("malformed"))
 
 
 def extract_wiki_pages(records: DataFrame) -> DataFrame:
