@@ -19,7 +19,7 @@ from quarry.operators.profile import column_ranges
 from quarry.plans.outputs import RunOutputs
 from quarry.sources import listening as S
 from quarry.sources.tables import read_table
-from quarry.session import default_parallelism
+from quarry.session import default_parallelism, ensure_checkpoint_dir
 
 DEFAULT_USER = 999001
 RATINGS_PER_BLOCK = 5_000_000
@@ -118,7 +118,10 @@ def listener_activity_profile(spark: SparkSession, root: str) -> DataFrame:
         F.sum("n_lines").alias("n_lines"),
         F.count(F.lit(1)).alias("n_artists"),
         F.sum("total_plays").alias("total_plays"))
-    total = pairs.agg(F.sum("n_lines").alias("_all"))
+    # Stored, so that the log is parsed and shuffled once for the rows and their total.
+    ensure_checkpoint_dir(spark)
+    per_user = per_user.checkpoint()
+    total = per_user.agg(F.sum("n_lines").alias("_all"))
     return (per_user.crossJoin(F.broadcast(total))
             .select("user_id", F.col("n_lines").cast("bigint"), "n_artists",
                     F.col("total_plays").cast("bigint"),

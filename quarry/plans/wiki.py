@@ -78,8 +78,7 @@ class WikiCorpus:
         keep = T.term_keep(F.col("lemma"), F.col("is_stop"))
         return (long.groupBy(KEY, "title")
                 .agg(T.ordered_list(F.col("pos"), F.col("lemma")).alias("lemmas"),
-                     T.ordered_list(F.col("pos"), F.lower("lemma"), keep).alias("terms"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                     T.ordered_list(F.col("pos"), F.lower("lemma"), keep).alias("terms")))
 
     @cached_property
     def documents(self) -> DataFrame:
@@ -109,7 +108,7 @@ class WikiCorpus:
 
     def release(self) -> None:
         """Unpersist the cached stages that have been built."""
-        for name in ("lemma_terms", "documents", "vocabulary"):
+        for name in ("documents", "vocabulary"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
