@@ -15,7 +15,6 @@ import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.llm.rows import with_results
 from quarry.sources.tables import table_path
