@@ -104,30 +104,26 @@ def top_n_per_key(scored: DataFrame, key: str, score: str, tiebreak: str, n: int
 MAX_BROADCAST_USERS = 10_000
 
 
-def _rank_items(ufac: DataFrame, ifac: DataFrame, n: int, user_col: str, item_col: str) -> DataFrame:
-    """Every user of ``ufac`` against every item of ``ifac``; keeps the ``n`` best per user."""
+def _rank_items(ufac: DataFrame, ifac: DataFrame, n: int, user_col: str, item_col: str,
+                had: DataFrame | None = None) -> DataFrame:
+    """The ``n`` best items of ``ifac`` for every user of ``ufac``, without the pairs in ``had``."""
     scored = (ifac.select(item_col, F.col("features").alias("ifeat"))
               .crossJoin(ufac.select(user_col, F.col("features").alias("ufeat")))
               .select(user_col, item_col, array_dot("ufeat", "ifeat").cast("float").alias("score")))
+    if had is not None:
+        scored = scored.join(had, [user_col, item_col], "left_anti")
     return (top_n_per_key(scored, user_col, "score", item_col, n)
             .select(user_col, F.col("rank").cast("int"), item_col, "score"))
 
 
 def _recommend_chunk(spark: SparkSession, model: ALSModel, users: Sequence[int], n: int,
                      seen: DataFrame | None, user_col: str, item_col: str) -> DataFrame:
-    listed = _users_frame(spark, users, user_col)
-    ufac = F.broadcast(user_factors(model, user_col).join(F.broadcast(listed), user_col, "left_semi"))
-    ifac = item_factors(model, item_col)
-    if seen is None:
-        return _rank_items(ufac, ifac, n, user_col, item_col)
-    had = (seen.join(F.broadcast(listed), user_col, "left_semi")
-           .select(user_col, item_col).distinct())
-    scored = (ifac.select(item_col, F.col("features").alias("ifeat"))
-              .crossJoin(ufac.select(user_col, F.col("features").alias("ufeat")))
-              .select(user_col, item_col, array_dot("ufeat", "ifeat").cast("float").alias("score"))
-              .join(had, [user_col, item_col], "left_anti"))
-    return (top_n_per_key(scored, user_col, "score", item_col, n)
-            .select(user_col, F.col("rank").cast("int"), item_col, "score"))
+    listed = F.broadcast(_users_frame(spark, users, user_col))
+    ufac = F.broadcast(user_factors(model, user_col).join(listed, user_col, "left_semi"))
+    had = None
+    if seen is not None:
+        had = seen.join(listed, user_col, "left_semi").select(user_col, item_col).distinct()
+    return _rank_items(ufac, item_factors(model, item_col), n, user_col, item_col, had)
 
 
 def recommend_for_users(spark: SparkSession, model: ALSModel, users: Sequence[int], n: int = 5,
