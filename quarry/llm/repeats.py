@@ -17,8 +17,9 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.rows import with_results
@@ -28,6 +29,7 @@ from quarry.sources.tables import table_path
 
 LENGTH = 50
 SEED = 16
+KEY = ["doc_id", "version"]
 SECOND = 0x5851F42D4C957F2D  # sets the second half of a run's hash apart from the first
 
 
@@ -72,25 +74,27 @@ def _runs_at_anchors(length: int, seed: int):
     return emit
 
 
-def _remover(length: int):
-    """Cut the words of all runs that start at the given positions."""
-    def cut(batches):
-        for batch in batches:
-            rows = []
-            for text, starts in zip(batch.column(2), batch.column(3)):
-                words = text.as_py().encode("utf-8", "surrogatepass").split()
-                edge = np.zeros(len(words) + 1, np.int64)
-                at = np.unique(starts.values.to_numpy())
-                edge[at] += 1
-                edge[at + length] -= 1
-                keep = np.cumsum(edge[:-1]) == 0
-                kept = b" ".join(w for w, k in zip(words, keep) if k)
-                rows.append((int(len(words) - keep.sum()), kept.decode("utf-8", "surrogatepass")))
-            removed, kept = zip(*rows) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                names=["doc_id", "version", "n_removed", "kept"])
-    return cut
+def _without_runs(text: str | None, starts: np.ndarray | None, length: int) -> tuple[int, str | None]:
+    """How many words the runs at ``starts`` cover, and the other words of the text."""
+    if text is None or starts is None:
+        return 0, None
+    words = text.encode("utf-8", "surrogatepass").split()
+    edge = np.zeros(len(words) + 1, np.int64)
+    at = np.unique(starts)
+    edge[at] += 1
+    edge[at + length] -= 1
+    keep = np.cumsum(edge[:-1]) == 0
+    kept = b" ".join(w for w, k in zip(words, keep) if k)
+    return int(len(words) - keep.sum()), kept.decode("utf-8", "surrogatepass")
+
+
+def _cut(text: Column, starts: Column, length: int) -> Column:
+    """``n_removed`` and ``kept`` of a text without the runs at ``starts``; 0 and null if there are none."""
+    @F.pandas_udf("n_removed long, kept string")
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_without_runs(t, at, length) for t, at in zip(texts, starts)],
+                            columns=["n_removed", "kept"])
+    return cut(F.when(starts.isNotNull(), text), starts)
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -99,21 +103,16 @@ def _identified(docs: DataFrame) -> DataFrame:
             .where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), "text"))
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
-    """``doc_id, version, n_words, n_removed, kept, text_sha256`` for each row of ``docs``.
-
-    A run of ``length`` words is a repeat when a document with a smaller
-    ``doc_id`` has the same run; every word inside a repeat is removed.  Runs
-    are judged on the texts as given.  ``kept`` holds the remaining words,
-    joined by single spaces, where any were removed and is null elsewhere;
-    ``text_sha256`` is the digest of all words of the text joined that way.
+def _marked(docs: DataFrame, length: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Where each row of ``docs`` has repeats, and the texts that were searched for them.
 
-    Words are separated by ASCII white space.  Null and empty texts have no
-    words.  Rows without a ``doc_id`` are left out; rows that repeat one are
-    each judged by their own text, whose hash is ``version``.
+    The first table is ``doc_id, version, n_words, text_sha256, copied, starts``:
+    ``copied`` marks rows whose words are all those of an earlier document,
+    ``starts`` lists the repeated runs of the others and is null without any.
+    The second is ``doc_id, version, text``, one row per key.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows, key = _identified(docs), ["doc_id", "version"]
+    rows, key = _identified(docs), KEY
     profiles = with_results(rows, _profiler(length, seed), "n_words long, text_sha256 string, anchors array<long>",
                             keep=key).checkpoint()
     firsts = (profiles.where(F.col("n_words") >= length).groupBy("text_sha256")
@@ -132,16 +131,31 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> Dat
                 .where("low < high").select("one", "two", "low").checkpoint())
     repeats = (runs.join(earliest, ["one", "two"]).where("doc_id > low")
                .groupBy(*key).agg(F.collect_list("start").alias("starts")))
-    cut = (seeded.select(*key, "text").join(repeats, key)
-           .mapInArrow(_remover(length), "doc_id long, version long, n_removed long, kept string"))
+    marks = (profiles.drop("anchors").join(firsts.select("text_sha256", "first"), "text_sha256", "left")
+             .join(repeats, key, "left")
+             .select(*key, "n_words", "text_sha256",
+                     F.coalesce(F.col("first.doc_id") < F.col("doc_id"), F.lit(False)).alias("copied"), "starts"))
+    return marks, seeded.select(*key, "text")
 
-    copies = F.col("first.doc_id") < F.col("doc_id")
-    return (profiles.drop("anchors").join(firsts.select("text_sha256", "first"), "text_sha256", "left")
-            .join(cut, key, "left")
-            .select(*key, "n_words",
-                    F.when(copies, F.col("n_words"))
-                    .otherwise(F.coalesce("n_removed", F.lit(0).cast("long"))).alias("n_removed"),
-                    F.when(copies, F.lit("")).otherwise(F.col("kept")).alias("kept"), "text_sha256"))
+
+def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
+    """``doc_id, version, n_words, n_removed, kept, text_sha256`` for each row of ``docs``.
+
+    A run of ``length`` words is a repeat when a document with a smaller
+    ``doc_id`` has the same run; every word inside a repeat is removed.  Runs
+    are judged on the texts as given.  ``kept`` holds the remaining words,
+    joined by single spaces, where any were removed and is null elsewhere;
+    ``text_sha256`` is the digest of all words of the text joined that way.
+
+    Words are separated by ASCII white space.  Null and empty texts have no
+    words.  Rows without a ``doc_id`` are left out; rows that repeat one are
+    each judged by their own text, whose hash is ``version``.
+    """
+    marks, texts = _marked(docs, length, seed)
+    cut = marks.join(texts, KEY, "left").withColumn("cut", _cut(F.col("text"), F.col("starts"), length))
+    return cut.select(*KEY, "n_words",
+                      F.when(F.col("copied"), F.col("n_words")).otherwise(F.col("cut.n_removed")).alias("n_removed"),
+                      F.when(F.col("copied"), F.lit("")).otherwise(F.col("cut.kept")).alias("kept"), "text_sha256")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -149,13 +163,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Texts without repeats, null texts and rows without a ``doc_id`` stay as they are.
     """
-    found = (find_repeats(docs, length).where("n_removed > 0").dropDuplicates(["doc_id", "version"])
-             .select(F.col("doc_id").alias("_doc"), "version", "kept"))
+    marks, _ = _marked(docs, length, SEED)
+    # Only positions meet the documents here, so their texts are shuffled once.
+    found = (marks.where("copied or starts is not null").dropDuplicates(KEY)
+             .select(F.col("doc_id").alias("_doc"), "version", "copied", "starts"))
     joined = docs.join(found, (docs["doc_id"] == found["_doc"]) & (F.xxhash64(docs["text"]) == found["version"]), "left")
-    changes = {"text": F.coalesce(found["kept"], docs["text"])}
+    kept = F.when(found["copied"], F.lit("")).otherwise(_cut(docs["text"], found["starts"], length)["kept"])
+    changes = {"text": F.coalesce(kept, docs["text"])}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        changes["n_chars"] = F.when(found["kept"].isNotNull(), F.length(found["kept"]).cast(kind)).otherwise(docs["n_chars"])
+        changes["n_chars"] = F.when(found["_doc"].isNotNull(), F.length(kept).cast(kind)).otherwise(docs["n_chars"])
     return joined.select(*[changes.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
