@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.rows import with_results
 from quarry.llm.words import WordHasher, mix, run_hashes
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import ensure_checkpoint_dir, work_dir
 from quarry.sources.tables import table_path
 
 LENGTH = 50
@@ -122,7 +122,10 @@ def _marked(docs: DataFrame, length: int, seed: int) -> tuple[DataFrame, DataFra
               .where("low < high").select("anchor").checkpoint())
     # Joins with a stored table shuffle both sides plainly, so Spark can split a very common key.
     seeds = anchored.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    seeded = rows.join(seeds, "doc_id").dropDuplicates(key).select(*key, "text", "anchors").checkpoint()
+    path = f"{work_dir(docs.sparkSession, 'repeats')}/seeded.parquet"  # texts take far less room there than in a checkpoint
+    (rows.join(seeds, "doc_id").dropDuplicates(key).select(*key, "text", "anchors")
+     .write.option("compression", "zstd").parquet(path))
+    seeded = docs.sparkSession.read.parquet(path)
 
     # The runs are many but quick to find again, so they are not stored for their two uses.
     runs = seeded.mapInArrow(_runs_at_anchors(length, seed),
