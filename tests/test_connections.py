@@ -5,7 +5,9 @@ import pytest
 
 from quarry.operators import cluster as K
 from quarry.operators.metrics import silhouette
+from quarry.operators.profile import value_at_position
 from quarry.plans import connections as P
+from quarry.plans.outputs import RunOutputs
 
 from tests.oracle import assert_matches_sql
 
@@ -99,3 +101,29 @@ def test_sweep_small(spark, sf001):
     rows = P.connection_k_sweep(spark, sf001, ks=[5, 10]).collect()
     assert [r.k for r in rows] == [5, 10]
     assert all(-1 <= r.silhouette <= 1 for r in rows)
+
+
+def test_value_at_position(spark):
+    values = [0.0, 1e-300, 1.0, 1.0, 1.0, math.nextafter(1.0, 2.0), 5.0, 1e12, 1e12]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
+    for position, expected in enumerate(sorted(values, reverse=True), 1):
+        assert value_at_position(df, "v", position, buckets=4) == expected
+    assert value_at_position(df, "v", 10) is None and value_at_position(df.where("v = 5"), "v", 2) is None
+    assert value_at_position(df.where("v < 0"), "v", 1) is None
+
+
+def test_anomalies_follow_from_the_saved_model(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+    out = RunOutputs(spark, "anomalies", str(tmp_path))
+    got = P.connection_anomaly_job(spark, sf001, outputs=out).collect()
+    encoded = PipelineModel.load(out.path("encoder")).transform(P._valid(spark, sf001))
+    rows = encoded.select("conn_id", "label", "features").collect()
+    centers = np.array([r.center for r in out.read("centers").orderBy("cluster").collect()])
+    away = np.sqrt(((np.array([r.features.toArray() for r in rows])[:, None] - centers) ** 2).sum(2))
+    nearest = away.min(axis=1)
+    threshold = np.sort(nearest)[::-1][-(-len(rows) // 1000) - 1]
+    assert math.isclose(out.read("threshold").first().distance, threshold, rel_tol=1e-9)
+    far = np.flatnonzero(nearest >= threshold * (1 - 1e-12))
+    assert sorted((r.conn_id, r.cluster, r.label) for r in got) == sorted(
+        (rows[i].conn_id, int(away[i].argmin()), rows[i].label) for i in far)
+    assert out.read("rejected_connections").count() > 0
