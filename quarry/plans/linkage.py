@@ -16,8 +16,9 @@ from quarry.operators.linkage import (THRESHOLDS, flag_threshold, match_score,
 from quarry.operators.profile import column_summary, ranked_counts, row_count, summary_long
 from quarry.operators.tables import head_rows
 from quarry.plans.outputs import RunOutputs
-from quarry.sources.pairs import (NUMERIC_FIELDS, accepted_pairs, parse_pair_lines,
-                                  read_pair_blocks as parse_blocks, rejected_pairs)
+from quarry.sources.pairs import (NUMERIC_FIELDS, accepted_pairs, bind_pair_fields, pair_file_headers,
+                                  parse_pair_lines, read_pair_blocks as parse_blocks, read_pair_files,
+                                  rejected_pairs)
 from quarry.sources.tables import read_table
 
 
@@ -93,6 +94,30 @@ def linkage_threshold_report(spark: SparkSession, root: str,
     out.write("rejected_lines", rejected_pairs(parsed, keep=("line_no", "block")), read_back=False)
     pairs = out.write("pairs", accepted_pairs(parsed, keep=("line_no", "block")))
     parsed.unpersist()
+    return _write_report(out, pairs, thresholds)
+
+
+def linkage_report_from_files(spark: SparkSession, path: str, thresholds=THRESHOLDS,
+                              outputs: RunOutputs | None = None) -> DataFrame:
+    """The whole linkage job on a folder of CSV files, whose headers tell the order of their columns.
+
+    Returns and writes what :func:`linkage_threshold_report` does, with
+    ``file`` in place of the block and line number, and the ``headers`` found.
+    """
+    out = outputs or RunOutputs(spark, "linkage_report_from_files")
+    lines = read_pair_files(spark, path)
+    headers = out.write("headers", pair_file_headers(lines))
+    parsed = parse_pair_lines(bind_pair_fields(lines, headers),
+                              keep=("file", "source_line")).persist(StorageLevel.MEMORY_AND_DISK)
+    out.write("rejected_lines", rejected_pairs(parsed, keep=("file",), line_col="source_line")
+              .withColumnRenamed("source_line", "line"), read_back=False)
+    pairs = out.write("pairs", accepted_pairs(parsed, keep=("file",)))
+    parsed.unpersist()
+    return _write_report(out, pairs, thresholds)
+
+
+def _write_report(out: RunOutputs, pairs: DataFrame, thresholds) -> DataFrame:
+    """Write the profile, score distribution and crosstab of typed pairs; returns the crosstab."""
     out.write("row_count", row_count(pairs), read_back=False)
     out.write("match_counts", ranked_counts(pairs, "is_match"), read_back=False)
     out.write("summary_long", summary_long(column_summary(pairs, NUMERIC_FIELDS)), read_back=False)

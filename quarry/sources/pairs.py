@@ -117,6 +117,45 @@ def read_pair_blocks(pair_lines: DataFrame) -> DataFrame:
     return accepted_pairs(parse_pair_lines(pair_lines))
 
 
+def read_pair_files(spark, path: str) -> DataFrame:
+    """``file, position, line`` for every line of the text files in a folder and its subfolders.
+
+    ``position`` orders the lines of one file.
+    """
+    return (spark.read.option("recursiveFileLookup", True).text(path)
+            .select(F.col("_metadata.file_path").alias("file"),
+                    F.struct(F.col("_metadata.file_block_start").alias("start"),
+                             F.monotonically_increasing_id().alias("row")).alias("position"),
+                    F.col("value").alias("line")))
+
+
+def pair_file_headers(lines: DataFrame) -> DataFrame:
+    """``file, names`` of each file with a header: its first line that contains ``id_1``."""
+    first = lines.where(F.col("line").contains(HEADER_MARKER)).groupBy("file").agg(F.min_by("line", "position").alias("line"))
+    return first.select("file", F.transform(F.split("line", ",", -1),
+                                            lambda name: F.regexp_replace(name, '^"(.*)"$', "$1")).alias("names"))
+
+
+def bind_pair_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """``file, source_line, line``, where ``line`` has its fields in the declared order of the pair record.
+
+    Files without a header have that order already.  A header that does not
+    name each of the record's columns once is an error.  Lines with another
+    number of fields than the record stay as they are, for the parser to reject.
+    """
+    declared = F.array(*[F.lit(n) for n in PAIR_FIELDS])
+    wrong = headers.where(F.array_sort("names") != F.array_sort(declared)).first()
+    if wrong:
+        raise ValueError(f"header of {wrong.file} does not name the columns {PAIR_FIELDS}: {wrong.names}")
+    moved = headers.where(F.col("names") != declared)
+    fields = F.split("line", ",", -1)
+    bound = F.array_join(F.array(*[F.get(fields, F.array_position("names", n) - 1) for n in PAIR_FIELDS]), ",")
+    return lines.join(moved, "file", "left").select(
+        "file", F.col("line").alias("source_line"),
+        F.when(F.col("names").isNotNull() & (F.size(fields) == len(PAIR_FIELDS)), bound)
+        .otherwise(F.col("line")).alias("line"))
+
+
 def read_csv_header(spark, path: str, null_value: str = NULL_TOKEN, schema=None) -> DataFrame:
     """CSV files with a header line, a null token and inferred or given types."""
     reader = spark.read.option("header", True).option("nullValue", null_value)

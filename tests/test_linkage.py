@@ -79,3 +79,25 @@ def test_reports_match_sql(spark, data_root, folder, name):
 def test_job_matches_crosstab(spark, sf001):
     df = L.linkage_threshold_report(spark, sf001)
     assert_matches_sql(df, L.PAIR_THRESHOLD_CROSSTAB_SQL, sf001)
+
+
+def test_report_from_files_binds_columns_by_name(spark, tmp_path):
+    from quarry.plans.outputs import RunOutputs
+    from quarry.sources.pairs import PAIR_FIELDS
+    # Made-up record pairs: one file in the declared order without a header, one with its columns reversed.
+    match, other = "1,2,1.0,?,1.0,?,1,1,1,1,1,TRUE", "3,4,0.5,?,0.5,?,1,0,1,1,0,FALSE"
+    turned = lambda line: ",".join(reversed(line.split(",")))
+    files = tmp_path / "files" / "part"
+    files.mkdir(parents=True)
+    header = ",".join(f'"{n}"' for n in reversed(PAIR_FIELDS))
+    (files / "a.csv").write_text(f"{match}\n\n{other}\n1,2,3\n")
+    (files / "b.csv").write_text("\n".join([header, turned(match), turned(match.replace("1.0", "x")), header, ""]))
+    out = RunOutputs(spark, "files", str(tmp_path / "out"))
+    got = L.linkage_report_from_files(spark, str(tmp_path / "files"), outputs=out).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(4.0, True, 2, None), (4.0, False, None, 1), (2.0, True, 2, 1)], key=str)
+    rejected = sorted((r.file[-5:], r.line, r.reason) for r in out.read("rejected_lines").collect())
+    assert rejected == [("a.csv", "1,2,3", "field_count"), ("b.csv", turned(match.replace("1.0", "x")), "unparsable_field")]
+    (files / "c.csv").write_text("id_1,id_2\n1,2\n")
+    with pytest.raises(ValueError, match="c.csv"):
+        L.linkage_report_from_files(spark, str(tmp_path / "files"))
