@@ -11,10 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import text as T
+from quarry.operators.tables import top_k
 from quarry.plans.outputs import RunOutputs
 from quarry.session import default_parallelism
 from quarry.sources import wiki as W
@@ -208,6 +209,29 @@ def tfidf_sparse_vectors(spark: SparkSession, root: str) -> DataFrame:
     return WikiCorpus(spark, root).sparse_vectors()
 
 
+def related_wiki_pages(spark: SparkSession, root: str, offset: int | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` documents most similar to one by the cosine of their TF-IDF weights, ties by offset.
+
+    ``offset`` names the document, by default the first one with a positive
+    weight.  Its vector has at most one row per vocabulary term, so it is
+    broadcast, and one pass over the weights scores every other document.
+    """
+    corpus = WikiCorpus(spark, root)
+    weights = corpus.weights.where("weight > 0").select(KEY, "term", "weight")
+    if offset is None:
+        offset = weights.agg(F.min(KEY)).first()[0]
+    given = weights.where(F.col(KEY) == F.lit(offset)).select("term", F.col("weight").alias("given"))
+    length = given.agg(F.sqrt(F.sum(F.col("given") * F.col("given"))).alias("length")).first().length
+    scored = (weights.where(F.col(KEY) != F.lit(offset)).join(F.broadcast(given), "term", "left").groupBy(KEY)
+              .agg((F.sum(F.col("weight") * F.col("given"))
+                    / F.sqrt(F.sum(F.col("weight") * F.col("weight"))) / F.lit(length)).alias("cosine"))
+              .select(KEY, F.round("cosine", 9).alias("similarity")).where("similarity > 0"))
+    best = top_k(scored, "similarity", n, KEY)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("similarity"), KEY)))
+    return (corpus.documents.select(KEY, "title").join(F.broadcast(ranked), KEY)
+            .select("rank", KEY, "title", "similarity").orderBy("rank"))
+
+
 def wiki_tfidf_job(spark: SparkSession, root: str, vocab_size: int = VOCAB_SIZE,
                    outputs: RunOutputs | None = None) -> DataFrame:
     """The whole text job; returns ``offset, title, term, weight``.
