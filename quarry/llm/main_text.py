@@ -2,10 +2,10 @@
 
 Every element of a page gets a density: its characters per tag, lowered where
 many of them are link text.  The element whose children have the largest sum
-of densities is the heart of the article.  The smallest density on the way
-from there up to the body is the least that text elsewhere must reach to
-belong to the article too.  Elements that name themselves as menus, adverts,
-comments and the like never count.
+of densities is the heart of the article.  The article is the <article> or
+<main> element around it or, on a page without these, all text but the blocks
+beside the heart that consist mostly of links.  Elements that name themselves
+as menus, adverts, comments and the like never count.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,7 @@ NOT_ARTICLE_NAMES = set(
     "taboola toolbar widget".split())
 PAGE_HEADER = {"header"}
 ARTICLE = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 
 class Page:
@@ -160,39 +162,45 @@ class Page:
             result.append(c / max(1, t) * weight if c else 0.0)
         return result
 
-    def article(self) -> set[int]:
-        """The topmost elements whose whole content, but for skipped parts, is the article."""
+    def article(self) -> tuple[int, list[int]]:
+        """The element that holds the whole article, and the way up to it from the heart of the article."""
         density = self.densities()
         total = [0.0] * len(density)
         for i in range(1, len(density)):
             total[self.parents[i]] += density[i]
-        if not any(density):
-            return set()
-        best = max(range(len(total)), key=lambda i: (total[i], density[i]))
-        path = [best]
+        path = [max(range(len(total)), key=lambda i: (total[i], density[i]))]
         while self.parents[path[-1]] >= 0:
             path.append(self.parents[path[-1]])
         outer = [i for i, node in enumerate(path) if self.tags[node] in ARTICLE]
-        if outer:
-            path = path[outer[-1]:]
-            return {path[0]}
-        least = min(density[node] for node in path if self.tags[node] not in ("html", "body") or node == best)
-        near = {i for i in range(1, len(density)) if self.parents[i] in path[1:] and i not in path
-                and not self.skipped[i] and (density[i] >= least or self.tags[i] == "h1")}
-        return near | {path[0]}
+        return (path[outer[-1]], [path[outer[-1]]]) if outer else (path[-1], path)
 
     def text(self) -> str:
         """The lines of the article, each with single spaces, without empty ones."""
-        lines, line = [], []
-        for top in sorted(self.article()):
-            for node, text in [*self.pieces[self.first[top]:self.last[top]], (top, None)]:
-                if text is None:
-                    if words := "".join(line).split():
-                        lines.append(" ".join(words))
-                    line = []
-                elif not self.skipped[node]:
-                    line.append(text)
-        return "\n".join(lines)
+        top, (heart, *path) = self.article()
+        # Blocks beside the heart are judged whole, and each line of text between them by itself (block -1).
+        block, linked = [-1] * len(self.tags), [False] * len(self.tags)
+        path = set(path)
+        for i, tag in enumerate(self.tags):
+            up = self.parents[i]
+            if i:
+                block[i], linked[i] = block[up], linked[up] or tag == "a"
+            if i == heart or block[i] == -1 and i not in path and tag not in INLINE:
+                block[i] = i
+        lines, line, chars, link_chars = [], [], Counter(), Counter()
+        for node, text in [*self.pieces[self.first[top]:self.last[top]], (top, None)]:
+            if text is None:
+                if words := "".join(t for _, t in line).split():
+                    of = block[line[0][0]] if block[line[0][0]] >= 0 else -1 - len(lines)
+                    for i, t in line:
+                        size = len("".join(t.split()))
+                        chars[of] += size
+                        link_chars[of] += size * linked[i]
+                    lines.append((of, " ".join(words)))
+                line = []
+            elif not self.skipped[node]:
+                line.append((node, text))
+        return "\n".join(words for of, words in lines if of == heart or of >= 0 and self.tags[of] in HEADINGS
+                         or 2 * link_chars[of] <= chars[of])
 
 
 def extract_main_text(pages: DataFrame, column: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -200,7 +208,7 @@ def extract_main_text(pages: DataFrame, column: str = "html", keep: list[str] |
 
     Paragraphs, headings, list items and table cells are lines of their own, in page
     order; character references are decoded.  Nothing of the article is left out for being
-    short.  Null and empty pages, and pages of menus only, give an empty text.
+    short or for standing apart from the rest.  Null and empty pages, and pages of menus only, give an empty text.
     """
     def make():
         def extract(source: bytes) -> tuple:

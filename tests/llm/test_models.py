@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import bpe, language, quality
-from quarry.llm.main_text import extract_main_text
+from quarry.llm.main_text import Page, extract_main_text
 from quarry.llm.preferences import format_preferences
 from quarry.llm.topk import top_inner_products, whole_numbers
 from quarry.llm.url_rules import HOST_RULES, UrlRule, host_rule, judge_urls
@@ -101,6 +101,21 @@ def test_main_text(spark, page, text):
     assert (row.text, row.n_chars) == (text, len(text))
 
 
+def paragraphs(n, size):
+    return [("word " * size)[:size - 1] + "." for _ in range(n)]
+
+
+@pytest.mark.parametrize("before, parts, after", [
+    ("<div id=page>", [paragraphs(10, 300), paragraphs(5, 200)], "</div>"),
+    ("<div><ul><li><a href='/'>Home</a><li><a href='/new'>News</a></ul>", [paragraphs(10, 300), paragraphs(1, 40)], "</div>"),
+    ("", [["A short lead paragraph."], paragraphs(5, 300)], "<div><a href='/'>Home</a> | <a href='/new'>News</a></div>")])
+def test_main_text_keeps_every_part_of_a_page_without_article(before, parts, after):
+    page = before + "".join(f"<div>{''.join(f'<p>{p}</p>' for p in part)}</div>" for part in parts) + after
+    assert Page(f"<body>{page}</body>").text() == "\n".join(p for part in parts for p in part)
+    lead = f"<body>Bare text with <a href='/'>a link</a>.<div>{page}</div></body>"
+    assert Page(lead).text().startswith("Bare text with a link.\n")
+
+
 def test_preference_pairs(spark):
     schema = "conv_id long, turn long, role string, text string, extra int"
     # Made-up chats: 1 parts at the third turn, 2 continues, 3 has one side only, 4 is the same on both.
