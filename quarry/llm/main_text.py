@@ -24,10 +24,11 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(?:[!?]|/?[a-zA-Z])[^>]*(?:>|\Z)", re.S)
-NAMING = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+NOT_LETTERS = re.compile(r"[\W\d_]+")
 
-# Elements without an end tag, elements whose content is not markup, and elements that break lines of text.
+# Elements without an end tag, elements whose content is not markup, and elements that do not break lines of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style template noscript iframe textarea title svg math object xmp noembed noframes".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -35,15 +36,18 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 # A start tag ends open elements of these kinds, up to the nearest of the given containers.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
-# Elements and names that stand for anything but the article.
+# Elements and names that stand for anything but the article; names are compared whole, without case, hyphens and digits.
 NOT_ARTICLE = set("nav aside footer form button select dialog menu".split())
 NOT_ARTICLE_NAMES = set(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies discussion disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice notices outbrain overlay pagination pager popup promo promoted promotion recommended related "
-    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription "
-    "taboola toolbar widget".split())
-PAGE_HEADER = {"header"}
+    "ad adbanner adcontainer ads adslot adv advert adverts advertisement advertising adwrapper banner breadcrumb "
+    "breadcrumbs comment commentbody commentlist comments commentsarea commentsection complementary consent contentinfo "
+    "cookie cookiebanner cookieconsent cookienotice cookies disqus disqusthread footer gdpr leftsidebar mainmenu mainnav "
+    "mainnavigation masthead menu modal nav navbar navigation navmenu newsletter newslettersignup notice notices outbrain "
+    "overlay pagefooter pager pagination popup promo promoted promotion recommended related relatedarticles relatedposts "
+    "replies reply respond rightsidebar search searchform share sharebuttons sharing sidebar signup sitefooter sitenav "
+    "sitenavigation social sociallinks socialshare sponsor sponsored subscribe subscription taboola toolbar widget".split())
+COMMENTS = set("comment comments commentsarea commentsection disqus disqusthread".split())
+PAGE_HEADER = {"header", "siteheader"}
 ARTICLE = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
@@ -57,6 +61,7 @@ class Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.skipped = ["html"], [-1], [False]
+        self.other = set()  # article elements that name themselves as something else
         self.first, self.last, self.pieces = [0], [0], []
         self.open = [0]
         at = 0
@@ -76,6 +81,7 @@ class Page:
                 self._start(tag, mark["attributes"])
         while self.open:
             self._pop()
+        self._settle_skipped()
 
     def _text(self, text: str) -> None:
         if text:
@@ -90,25 +96,65 @@ class Page:
             self._end_open("p", "table td th button object")
         if tag in ENDS:
             self._end_open(*ENDS[tag])
-        parent = self.open[-1]
+        node, parent = len(self.tags), self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.skipped.append(self.skipped[parent] or self._is_skipped(tag, attributes))
+        self.skipped.append(self._is_skipped(node, attributes))
         self.first.append(len(self.pieces))
         self.last.append(len(self.pieces))
         if tag not in INLINE:
-            self.pieces.append((len(self.tags) - 1, None))
+            self.pieces.append((node, None))
         if tag not in VOID:
-            self.open.append(len(self.tags) - 1)
+            self.open.append(node)
 
-    def _is_skipped(self, tag: str, attributes: str) -> bool:
-        if tag in ARTICLE or tag == "body":
+    def _is_skipped(self, node: int, attributes: str) -> bool:
+        """Whether an element is something else than the article by its own tag and attributes."""
+        tag = self.tags[node]
+        if tag == "body":
+            return False
+        if not attributes and tag not in PAGE_HEADER:
+            return tag in NOT_ARTICLE
+        values = {}
+        for m in ATTRIBUTE.finditer(attributes):
+            values.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+        plain = lambda name: NOT_LETTERS.sub("", name.lower())
+        names = {plain(w) for w in f"{values.get('class', '')} {values.get('role', '')}".split()}
+        within = any(self.tags[i] in ARTICLE for i in self.open)
+        # Ids of headings and sections are mostly link targets made from their titles, which can be about anything.
+        own = plain(values.get("id", ""))
+        if tag not in HEADINGS and (own in COMMENTS and not within or not (tag == "section" or "section" in names)):
+            names.add(own)
+        named = bool(names & NOT_ARTICLE_NAMES)
+        if tag in ARTICLE:
+            if named:
+                self.other.add(node)
             return False
-        names = {w for m in NAMING.finditer(attributes)
-                 for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())}
-        if PAGE_HEADER & {tag, *names} and not any(self.tags[i] in ARTICLE for i in self.open):
+        if PAGE_HEADER & {tag, *names} and not within:
             return True
-        return tag in NOT_ARTICLE or bool(names & NOT_ARTICLE_NAMES) or bool(HIDDEN.search(attributes))
+        return (tag in NOT_ARTICLE or named or "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+                or bool(NO_DISPLAY.search(values.get("style", ""))))
+
+    def _settle_skipped(self) -> None:
+        """Extend ``skipped`` to all that skipped elements hold, unless the article is in them."""
+        chars = [0] * len(self.tags)
+        for node, text in self.pieces:
+            if text:
+                chars[node] += len("".join(text.split()))
+        for i in range(len(chars) - 1, 0, -1):
+            if not self.skipped[i]:
+                chars[self.parents[i]] += chars[i]
+        articles = [i for i, tag in enumerate(self.tags) if tag in ARTICLE and i not in self.other]
+        if articles:
+            # An article in a skipped element is the page's own if it has more text than all that is not skipped.
+            node = longest = max(articles, key=chars.__getitem__)
+            around = []
+            while (node := self.parents[node]) >= 0:
+                around.append(node)
+            if chars[longest] > chars[0]:
+                for i in around:
+                    self.skipped[i] = False
+        for i in range(1, len(self.tags)):
+            self.skipped[i] = self.skipped[i] or self.skipped[self.parents[i]]
 
     def _end_open(self, kinds: str, containers: str) -> None:
         """Close the innermost open element of ``kinds`` unless one of ``containers`` lies between."""

@@ -116,6 +116,17 @@ def test_main_text_keeps_every_part_of_a_page_without_article(before, parts, aft
     assert Page(lead).text().startswith("Bare text with a link.\n")
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<div class='content no-sidebar'><article>{ARTICLE}</article></div>", TEXT),
+    (f"<div class=has-sidebar><div>{ARTICLE}</div></div>", TEXT),
+    (f"<div class=widget aria-hidden=true><main>{ARTICLE}</main></div><p>Imprint", TEXT),
+    (f"<article>{ARTICLE}</article><div class=related><article>Another title</article></div>", TEXT),
+    ("<article><p>One.<section id=discussion><h2 id=related-work>Two</h2><p title='the hidden cost'>Three."
+     "<p hidden>no</p><p style='display: none'>no</p><div id=comments>no</div></section></article>", "One.\nTwo\nThree.")])
+def test_main_text_skips_whole_names_only(page, text):
+    assert Page(f"<body>{page}").text() == text
+
+
 def test_preference_pairs(spark):
     schema = "conv_id long, turn long, role string, text string, extra int"
     # Made-up chats: 1 parts at the third turn, 2 continues, 3 has one side only, 4 is the same on both.
