@@ -30,9 +30,18 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 # Elements without an end tag, elements whose content is not markup, and elements that do not break lines of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style template noscript iframe textarea title svg math object xmp noembed noframes".split())
+RAW = set("script style iframe textarea title xmp noembed noframes".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
+# Elements that stand in a line of text and whose content is not part of it.
+EMBEDDED = set("svg math object template noscript".split())
+# Drawings and formulas have elements of their own, some of which hold page markup again; other page markup ends them.
+FOREIGN = {"svg", "math"}
+WITHIN_LINE = INLINE | EMBEDDED
+PAGE_MARKUP_IN_FOREIGN = set("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+ENDS_FOREIGN = set(
+    "article aside b big blockquote body br center code dd div dl dt em embed figure footer form h1 h2 h3 h4 h5 h6 head "
+    "header hr i img li main menu meta nav ol p pre ruby s section small span strike strong sub sup table tt u ul var".split())
 # A start tag ends open elements of these kinds, up to the nearest of the given containers.
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -60,7 +69,7 @@ class Page:
     """
 
     def __init__(self, source: str):
-        self.tags, self.parents, self.skipped = ["html"], [-1], [False]
+        self.tags, self.parents, self.skipped, self.foreign = ["html"], [-1], [False], [False]
         self.other = set()  # article elements that name themselves as something else
         self.first, self.last, self.pieces = [0], [0], []
         self.open = [0]
@@ -74,7 +83,7 @@ class Page:
             tag = (mark["tag"] or "").lower()
             if mark["end"]:
                 self._close(tag)
-            elif tag in RAW:
+            elif tag in RAW and not (self._in_foreign() and (tag == "title" or mark["attributes"].endswith("/"))):
                 end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I).search(source, at)
                 at = end.end() if end else len(source)
             elif tag:
@@ -90,28 +99,41 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "body") and (tag == "html" or "body" in self.tags):
             return
+        while self._in_foreign() and tag in ENDS_FOREIGN:
+            self._pop()
+        foreign = self._in_foreign() or tag in FOREIGN
         if tag == "br":
             self.pieces.append((self.open[-1], " "))
-        if tag not in INLINE:
-            self._end_open("p", "table td th button object")
-        if tag in ENDS:
+        if not foreign and tag not in WITHIN_LINE:
+            self._end_open("p", "table td th button")
+        if not foreign and tag in ENDS:
             self._end_open(*ENDS[tag])
         node, parent = len(self.tags), self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
+        self.foreign.append(foreign)
         self.skipped.append(self._is_skipped(node, attributes))
         self.first.append(len(self.pieces))
         self.last.append(len(self.pieces))
-        if tag not in INLINE:
+        if self._breaks_line(node):
             self.pieces.append((node, None))
-        if tag not in VOID:
+        if not (attributes.endswith("/") if foreign else tag in VOID):
             self.open.append(node)
 
+    def _in_foreign(self) -> bool:
+        """Whether the next tag belongs to a drawing or formula."""
+        return self.foreign[self.open[-1]] and self.tags[self.open[-1]] not in PAGE_MARKUP_IN_FOREIGN
+
+    def _breaks_line(self, node: int) -> bool:
+        return not self.foreign[node] and self.tags[node] not in WITHIN_LINE
+
     def _is_skipped(self, node: int, attributes: str) -> bool:
         """Whether an element is something else than the article by its own tag and attributes."""
         tag = self.tags[node]
-        if tag == "body":
+        if tag == "body" or self.foreign[node] and tag not in FOREIGN:
             return False
+        if tag in EMBEDDED:
+            return True
         if not attributes and tag not in PAGE_HEADER:
             return tag in NOT_ARTICLE
         values = {}
@@ -150,7 +172,7 @@ class Page:
             around = []
             while (node := self.parents[node]) >= 0:
                 around.append(node)
-            if chars[longest] > chars[0]:
+            if chars[longest] > chars[0] and not any(self.tags[i] in EMBEDDED for i in around):
                 for i in around:
                     self.skipped[i] = False
         for i in range(1, len(self.tags)):
@@ -164,7 +186,7 @@ class Page:
                 while len(self.open) > depth:
                     self._pop()
                 return
-            if tag in containers.split():
+            if tag in EMBEDDED or tag in containers.split():
                 return
 
     def _close(self, tag: str) -> None:
@@ -172,13 +194,16 @@ class Page:
             return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
-                while len(self.open) > depth:
+                while len(self.open) > depth + 1:
                     self._pop()
+                self._pop(ended=True)
                 return
 
-    def _pop(self) -> None:
+    def _pop(self, ended: bool = False) -> None:
         node = self.open.pop()
-        if self.tags[node] not in INLINE:
+        if not ended and self.tags[node] in EMBEDDED - FOREIGN:
+            self.skipped[node] = False  # without an end tag, what follows it is the page's own text
+        if self._breaks_line(node):
             self.pieces.append((node, None))
         self.last[node] = len(self.pieces)
 
@@ -224,25 +249,27 @@ class Page:
         """The lines of the article, each with single spaces, without empty ones."""
         top, (heart, *path) = self.article()
         # Blocks beside the heart are judged whole, and each line of text between them by itself (block -1).
-        block, linked = [-1] * len(self.tags), [False] * len(self.tags)
+        block, linked, silent = [-1] * len(self.tags), [False] * len(self.tags), [False] * len(self.tags)
         path = set(path)
         for i, tag in enumerate(self.tags):
             up = self.parents[i]
             if i:
-                block[i], linked[i] = block[up], linked[up] or tag == "a"
-            if i == heart or block[i] == -1 and i not in path and tag not in INLINE:
+                block[i], linked[i], silent[i] = block[up], linked[up] or tag == "a", silent[up]
+            if i == heart or block[i] == -1 and i not in path and self._breaks_line(i):
                 block[i] = i
+            silent[i] |= self.skipped[i] and tag in EMBEDDED
         lines, line, chars, link_chars = [], [], Counter(), Counter()
         for node, text in [*self.pieces[self.first[top]:self.last[top]], (top, None)]:
             if text is None:
-                if words := "".join(t for _, t in line).split():
-                    of = block[line[0][0]] if block[line[0][0]] >= 0 else -1 - len(lines)
-                    for i, t in line:
-                        size = len("".join(t.split()))
-                        chars[of] += size
-                        link_chars[of] += size * linked[i]
-                    lines.append((of, " ".join(words)))
-                line = []
+                if not silent[node]:
+                    if words := "".join(t for _, t in line).split():
+                        of = block[line[0][0]] if block[line[0][0]] >= 0 else -1 - len(lines)
+                        for i, t in line:
+                            size = len("".join(t.split()))
+                            chars[of] += size
+                            link_chars[of] += size * linked[i]
+                        lines.append((of, " ".join(words)))
+                    line = []
             elif not self.skipped[node]:
                 line.append((node, text))
         return "\n".join(words for of, words in lines if of == heart or of >= 0 and self.tags[of] in HEADINGS

@@ -127,6 +127,16 @@ def test_main_text_skips_whole_names_only(page, text):
     assert Page(f"<body>{page}").text() == text
 
 
+@pytest.mark.parametrize("page, text", [
+    (f"<p>See <svg viewBox='0 0 1 1'/> here <math/>now.</p>{ARTICLE}<svg><text>no</text></svg>", f"See here now.\n{TEXT}"),
+    (f"<p>See <svg><title/><g><path d='M0'/></g><text>no</text></svg>here.</p>{ARTICLE}", f"See here.\n{TEXT}"),
+    (f"<svg><path d='M0'>{ARTICLE}", TEXT),
+    (f"<object data=a>{ARTICLE}<p>See <object data=b><p>no</p></object>here.</p>", f"{TEXT}\nSee here."),
+    ("<p>See <noscript><div>no</div></noscript>here.</p>", "See here.")])
+def test_main_text_goes_on_after_embedded_elements(page, text):
+    assert Page(f"<body><article>{page}</article>").text() == text
+
+
 def test_preference_pairs(spark):
     schema = "conv_id long, turn long, role string, text string, extra int"
     # Made-up chats: 1 parts at the third turn, 2 continues, 3 has one side only, 4 is the same on both.
