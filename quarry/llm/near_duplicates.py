@@ -32,7 +32,7 @@ SHINGLE = 5
 SIMILARITY = (3, 4)  # shared shingles over all shingles of a pair, as a fraction
 REGISTERS = 256
 BASE = 1.001
-BANDS, BAND_ROWS = 64, 6
+BANDS, BAND_ROWS = 96, 6
 SCREEN = 0.6  # estimates below this are five standard deviations under the threshold
 TILE_DOCS = 1024
 TILE_SHINGLES = 2_000_000
@@ -162,8 +162,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE,
     Documents whose sets of distinct ``shingle``-word runs share at least the
     fraction ``similarity`` of their union are linked; ``component_id`` is the
     smallest ``doc_id`` that can be reached over links, and ``kept`` marks the
-    document that has it.  Bands miss a pair at the threshold about once in
-    100,000 and similar pairs far more rarely; no link is wrong.
+    document that has it.  Bands miss a pair at the threshold about twice in a
+    million times and more similar pairs far more rarely; no link is wrong.
 
     A text with fewer words is a single run.  Null and empty texts have no
     runs and link with nothing, as do rows without a ``doc_id``, which are

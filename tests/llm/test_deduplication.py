@@ -2,9 +2,11 @@
 
 import random
 import re
+from math import comb
 
 import pytest
 
+import quarry.llm.near_duplicates as module
 from quarry.llm.contamination import find_contamination
 from quarry.llm.graph import connected_components
 from quarry.llm.near_duplicates import near_duplicate_groups
@@ -61,8 +63,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert len(set(group.values())) < len(group)
 
 
+def test_bands_miss_hardly_any_pair_at_the_threshold():
+    m, rows, similarity = module.REGISTERS, module.BAND_ROWS, module.SIMILARITY[0] / module.SIMILARITY[1]
+    missed = sum(comb(m, k) * similarity ** k * (1 - similarity) ** (m - k) * (1 - comb(k, rows) / comb(m, rows)) ** module.BANDS
+                 for k in range(m + 1))  # k registers agree, and no band lies within them
+    assert missed < 5e-6
+
+
 def test_groups_larger_than_a_tile_are_found_whole(spark, monkeypatch):
-    import quarry.llm.near_duplicates as module
     monkeypatch.setattr(module, "TILE_DOCS", 3)
     words = [f"w{i}" for i in range(100)]
     rows = [(i, " ".join(words[i:i + 60]), "") for i in range(0, 20, 2)]  # only neighbours are similar
