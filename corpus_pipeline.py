@@ -1,7 +1,8 @@
 """From raw documents to token ids: the cleaning steps of a training corpus, in order.
 
 Every stage takes ``(spark, docs, tables_root)`` and returns the documents it
-keeps, with the columns it was given; the last one adds the token ids.
+keeps, with the columns it was given; the last one adds the token ids and a
+digest of the text that they decode to.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, tables_roo
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Add the token ids of every text."""
-    return encode_texts(docs, read_tokenizer())
+    """Add the token ids of every text, and the digest of the text decoded from them."""
+    coded = encode_texts(docs, read_tokenizer(), decode=True)
+    return coded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """Trained models on held-out rows, and tokenizing, search, URL rules, page text and chat pairs on small rows."""
 
+import hashlib
 import os
 import random
 
@@ -157,6 +158,9 @@ def test_pipeline_keeps_its_columns(spark, sf0001):
     import corpus_pipeline
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     coded = corpus_pipeline.run(spark, sf0001)
-    assert coded.columns == [*docs.columns, "ids", "n_tokens"]
+    assert coded.columns == [*docs.columns, "ids", "n_tokens", "decoded_sha256"]
     assert 0 < coded.count() < docs.count()
+    coder = bpe.TreeEncoder(bpe.read_tokenizer())
+    for row in coded.limit(20).collect():
+        assert row.decoded_sha256 == hashlib.sha256(coder.decode(np.frombuffer(row.ids, "<u4")).encode()).hexdigest()
     assert os.environ["TOKENIZER_DIR"]
