@@ -9,8 +9,10 @@ and a direct comparison confirms them.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from quarry.sources.tables import table_path
 WINDOW = 13
 MIN_SHARE = 20  # a document is contaminated when a twentieth of its words are hit
 BLOCK_BYTES = 16 << 20
+TEXT_BYTES = 64 << 20  # distinct texts that are searched for one block of items at a time
+SPANS = "array<struct<start: long, end: long>>"
 
 # Word characters are ASCII digits and letters and everything beyond ASCII.
 SEPARATORS = LOWER.translate(bytes.maketrans(
@@ -74,19 +78,6 @@ def build_indexes(items: list[tuple], window: int = WINDOW) -> list[PhraseIndex]
     return [PhraseIndex(size, dict(phrases)) for size, phrases in by_length.items()]
 
 
-def _blocks(benchmark: DataFrame, limit: int):
-    """Test items in blocks of at most ``limit`` bytes of text (or one item)."""
-    block, size = [], 0
-    for item, text in benchmark.select("item_id", "text").distinct().toLocalIterator():
-        more = len(utf8(text))
-        if block and size + more > limit:
-            yield block
-            block, size = [], 0
-        block.append((item, text))
-        size += more
-    yield block
-
-
 def _searcher(items: list[tuple], window: int):
     def make():
         indexes = build_indexes(items, window)
@@ -114,6 +105,44 @@ COVERED_WORDS = """
               s -> s.n)"""
 
 
+def _fingerprint():
+    return lambda text: (len(words_of(text)), hashlib.blake2b(text, digest_size=16).digest())
+
+
+def _search_block(window: int):
+    def search(items: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(items) and len(texts):
+            find = _searcher(list(zip(items["item_id"], items["text"])), window)()
+            for key, text in zip(texts["_key"], texts["text"]):
+                _, spans, found = find(utf8(text))
+                if found:
+                    rows.append((key, [{"start": a, "end": b} for a, b in spans], found))
+        return pd.DataFrame(rows, columns=["_key", "_spans", "_items"])
+    return search
+
+
+def _search_in_blocks(docs: DataFrame, items: DataFrame, window: int, keep: list[str],
+                      item_blocks: int) -> DataFrame:
+    """The rows of ``docs`` with ``_words, _spans, _items``, from pairs of blocks of items and of distinct texts."""
+    judged = with_results(docs, _fingerprint, "_words long, _key binary", keep=keep)
+    texts = (with_results(docs, _fingerprint, "_words long, _key binary", keep=["text"])
+             .where("_words > 0").select("_key", "text").dropDuplicates(["_key"]))
+    text_blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES
+    deal = lambda n, *columns: F.pmod(F.xxhash64(*columns), F.lit(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    held = items.withColumn("item_block", deal(item_blocks, "item_id", "text")).withColumn("text_block", each(text_blocks))
+    searched = texts.withColumn("text_block", deal(text_blocks, "_key")).withColumn("item_block", each(item_blocks))
+    pair = ["item_block", "text_block"]
+    hits = (held.groupBy(*pair).cogroup(searched.groupBy(*pair))
+            .applyInPandas(_search_block(window), f"_key binary, _spans {SPANS}, _items array<string>")
+            .groupBy("_key").agg(F.flatten(F.collect_list("_spans")).alias("_spans"),
+                                 F.flatten(F.collect_list("_items")).alias("_items")))
+    return (judged.join(hits, "_key", "left")
+            .withColumn("_spans", F.coalesce("_spans", F.expr(f"cast(array() as {SPANS})")))
+            .withColumn("_items", F.coalesce("_items", F.expr("cast(array() as array<string>)"))))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: int = MIN_SHARE,
                        keep: list[str] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` with ``n_words, n_hit, n_items, items, contaminated``.
@@ -124,22 +153,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     contaminated when at least one in ``min_share`` of its words is hit.
     ``keep`` names the input columns to carry along, by default all.
 
-    Test items reach the tasks in blocks of at most ``block_bytes``, each of
-    which searches all documents, so a large benchmark costs more passes, not
-    more memory.  Null and empty texts have no words and no hits, items
-    without words never occur, and every repeated row is judged.
+    A benchmark of at most ``block_bytes`` is sent to all tasks.  A larger one
+    is dealt into blocks of about that size, and the distinct texts likewise;
+    each pair of blocks is searched by itself, so a large benchmark costs more
+    passes, not more memory.  Null and empty texts have no words and no hits,
+    items without words never occur, and every repeated row is judged.
     """
     keep = docs.columns if keep is None else keep
-    blocks = list(_blocks(benchmark, block_bytes))
-    spans, items = [f"_spans{i}" for i in range(len(blocks))], [f"_items{i}" for i in range(len(blocks))]
-    found = docs
-    for i, block in enumerate(blocks):
-        last = i == len(blocks) - 1
-        found = with_results(found, _searcher(block, window),
-                             f"_words long, _spans{i} array<struct<start: long, end: long>>, _items{i} array<string>",
-                             keep=[*(keep if last else dict.fromkeys([*keep, "text"])), *spans[:i], *items[:i]])
-    hit = F.expr(COVERED_WORDS.format(spans=f"concat({', '.join(spans)})"))
-    found = found.withColumn("_hit", hit).withColumn("_items", F.array_sort(F.array_distinct(F.concat(*items))))
+    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
+    n_bytes = items.agg(F.sum(F.octet_length("text") + F.lit(16))).first()[0] or 0
+    if n_bytes <= block_bytes:
+        found = with_results(docs, _searcher([tuple(r) for r in items.collect()], window),
+                             f"_words long, _spans {SPANS}, _items array<string>", keep=keep)
+    else:
+        found = _search_in_blocks(docs, items, window, keep, 1 + n_bytes // block_bytes)
+    hit = F.expr(COVERED_WORDS.format(spans="_spans"))
+    found = found.withColumn("_hit", hit).withColumn("_items", F.array_sort(F.array_distinct("_items")))
     results = {"n_words": F.col("_words"), "n_hit": F.col("_hit"), "n_items": F.size("_items").cast("long"),
                "items": F.col("_items"),
                "contaminated": (F.col("_hit") > 0) & (min_share * F.col("_hit") >= F.col("_words"))}

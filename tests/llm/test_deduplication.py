@@ -135,6 +135,18 @@ def test_contamination_equals_a_scan_of_all_windows(spark, block_bytes):
     assert sum(e[2] > 0 for e in expected) > 2
 
 
+def test_a_large_benchmark_is_not_collected(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c d", ""), (1, "a b c d", ""), (2, None, ""), (3, "x y", "")], SCHEMA)
+    items = spark.createDataFrame([(i, f"w{i} " * 20) for i in range(50)] + [(99, "b c")], "item_id long, text string")
+    with monkeypatch.context() as patch:
+        for method in ("collect", "toLocalIterator", "toPandas"):
+            plain = getattr(type(docs), method)
+            patch.setattr(type(docs), method, lambda self, *args, plain=plain, **named: pytest.fail("the items were collected")
+                          if "text" in self.columns else plain(self, *args, **named))
+        found = find_contamination(docs, items, block_bytes=100)
+    assert sorted((r.doc_id, r.n_hit, r["items"]) for r in found.collect()) == [(1, 2, ["99"]), (1, 2, ["99"]), (2, 0, []), (3, 0, [])]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
