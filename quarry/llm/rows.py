@@ -1,9 +1,10 @@
-"""Running a per-text function over a table, batch by batch."""
+"""Running a function of texts over a table, batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,26 @@ from pyspark.sql.types import StructType
 
 def with_results(docs: DataFrame, make: Callable[[], Callable[[bytes], tuple]], results: str,
                  keep: list[str] | None = None, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the columns ``results`` computed from their texts.
+    """The rows of ``docs`` with the columns ``results`` computed from their texts, one text at a time.
 
     ``make`` is called once per task and returns the function that maps one
     text, as UTF-8 bytes, to a tuple of result values; a null text counts as
-    an empty one.  ``keep`` names the input columns to carry along, by default
-    all of them; a kept column that is named like a result gives way to it.
-    Texts are handled one at a time, so a task needs memory for one batch.
+    an empty one.  ``keep`` is that of :func:`with_batch_results`.
+    """
+    def make_batch():
+        compute = make()
+        return lambda texts: zip(*[compute(t) for t in texts])
+    return with_batch_results(docs, make_batch, results, keep, text)
+
+
+def with_batch_results(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], Iterable]], results: str,
+                       keep: list[str] | None = None, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the columns ``results`` computed from their texts, many texts at a time.
+
+    ``make`` is called once per task and returns the function that maps a list
+    of texts to one sequence of values per result.  ``keep`` names the input
+    columns to carry along, by default all of them; a kept column that is
+    named like a result gives way to it.  A task needs memory for one batch.
     """
     fields = StructType.fromDDL(results).fields
     new = {f.name for f in fields}
@@ -32,12 +46,34 @@ def with_results(docs: DataFrame, make: Callable[[], Callable[[bytes], tuple]],
     def run(batches):
         compute = make()
         for batch in batches:
-            texts = batch.column(len(kept)).cast(pa.binary())
-            rows = [compute(t.as_py() or b"") for t in texts]
-            columns = zip(*rows) if rows else [()] * len(types)
+            texts = [t.as_py() or b"" for t in batch.column(len(kept)).cast(pa.binary())]
+            columns = list(compute(texts)) if texts else [()] * len(types)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], *[pa.array(c, t) for c, t in zip(columns, types)]],
                 names=schema.names)
 
     out = source.mapInArrow(run, schema)
     return out.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(kept)], *[f.name for f in fields])
+
+
+def total_counts(texts: DataFrame, make: Callable[[], Callable[[list[bytes]], Iterable[np.ndarray]]],
+                 size: int) -> np.ndarray:
+    """How often each of the numbers below ``size`` occurs over the column ``text``.
+
+    ``make`` is called once per task and returns the function that yields the
+    numbers of a list of texts, in arrays.  Tasks add up their counts before
+    the shuffle, so at most ``size`` numbers per task travel.
+    """
+    def count(batches):
+        numbers, total = make(), np.zeros(size, np.int64)
+        for batch in batches:
+            for found in numbers([t.as_py() or b"" for t in batch.column(0).cast(pa.binary())]):
+                total += np.bincount(found, minlength=size)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["number", "n"])
+
+    out = np.zeros(size, np.int64)
+    found = texts.select("text").mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n"))
+    for number, n in found.collect():
+        out[number] = n
+    return out
