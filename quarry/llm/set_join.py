@@ -37,7 +37,8 @@ SHINGLE = 4
 SIMILARITY = (85, 100)  # shared shingles over all shingles of a pair, as a fraction
 ORDERS = 4
 FILTERS = 3  # orders under which a pair must share prefix tokens before its sets are compared
-SPARE = 20  # prefixes are longer than needed by one token in so many, and must share as many tokens more
+SPARE = 15  # prefixes are longer than needed by one token in so many, and must share as many tokens more
+SENT_ROWS = 2_000_000  # keys up to this number are sent to the tasks instead of being joined by a shuffle
 TABLE_BITS = 16
 TILE_DOCS = 1024
 TILE_SHINGLES = 2_000_000
@@ -107,8 +108,12 @@ def _signer(shingle: int, similarity: tuple[int, int], counts: np.ndarray):
 
 def _links_of_tile(shingle: int, similarity: tuple[int, int], counts: np.ndarray):
     """Links that connect the similar documents of a tile of one block, or across its two blocks."""
+    tools = []  # made once per task
+
     def find(tile: pd.DataFrame) -> pd.DataFrame:
-        make_set, orders, bounds = ShingleSets(shingle), TokenOrders(counts), Bounds(similarity)
+        if not tools:
+            tools.extend([ShingleSets(shingle), TokenOrders(counts), Bounds(similarity)])
+        make_set, orders, bounds = tools
         tile = tile.sort_values(["doc_id", "text"])
         ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
         kin = np.unique(tile["kin"], return_inverse=True)[1]
@@ -155,23 +160,46 @@ def _links_of_tile(shingle: int, similarity: tuple[int, int], counts: np.ndarray
     return find
 
 
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose columns named like those of ``keys``, a stored table without repeats, are in it."""
+    return rows.join(F.broadcast(keys) if keys.count() <= SENT_ROWS else keys, keys.columns, "left_semi")
+
+
+def _without_inner_groups(members: DataFrame) -> DataFrame:
+    """``members`` without groups whose documents all occur together in a larger group.
+
+    Looked for is the largest group of a group's first document, which holds
+    the others too if they all have a passage in common.
+    """
+    sized = members.join(members.groupBy("group").agg(F.count("*").alias("n"), F.min("doc_id").alias("lead")), "group")
+    largest = sized.groupBy(F.col("doc_id").alias("lead")).agg(F.max(F.struct("n", "group")).alias("outer"))
+    inner = (sized.join(largest, "lead").where("outer.n > n")
+             .select("doc_id", F.col("group").alias("inner"), "n", F.col("outer.group").alias("group"))
+             .join(members.select("group", "doc_id"), ["group", "doc_id"])
+             .groupBy("inner", "n").agg(F.count("*").alias("found")).where("found = n")
+             .select(F.col("inner").alias("group")))
+    return members.join(inner, "group", "left_anti")
+
+
 def _compare(docs: DataFrame, members: DataFrame, find) -> DataFrame:
     """Links ``a, b`` within the groups ``members``: ``group, doc_id, kin, n_shingles``.
 
     Documents of one ``kin`` are known to be connected.  Groups of the same
-    documents are compared once; a large group is dealt into blocks, and each
-    pair of blocks is a tile.
+    documents, or of some of another group's, are compared once.  A large
+    group is dealt into blocks, and each pair of blocks is a tile.
     """
     groups = (members.groupBy("group")
               .agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(doc_id))").alias("x"),
                    F.sum(F.expr("xxhash64(doc_id, 1)").cast("decimal(20, 0)")).alias("s"),
-                   F.min("kin").alias("low"), F.max("kin").alias("high"),
-                   F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n_shingles") / TILE_SHINGLES)).alias("blocks"))
-              .where("low < high").groupBy("n", "x", "s").agg(F.min("group").alias("group"), F.first("blocks").alias("blocks"))
-              .select("group", "blocks").checkpoint())
-    placed = (members.join(groups, "group")
+                   F.min("kin").alias("low"), F.max("kin").alias("high"))
+              .where("low < high").groupBy("n", "x", "s").agg(F.min("group").alias("group")).select("group").checkpoint())
+    members = _without_inner_groups(_only(members, groups).checkpoint()).checkpoint()
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n_shingles") / TILE_SHINGLES)).alias("blocks"))
+    placed = (members.join(blocks, "group")
               .select("group", "doc_id", "kin", "blocks", F.expr("pmod(xxhash64(doc_id), blocks)").alias("block")))
-    tiles = (docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
+    texts = _only(docs.select(F.col("doc_id").cast("long"), "text"), members.select("doc_id").distinct().checkpoint())
+    tiles = (texts.join(placed, "doc_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("group", "doc_id", "kin", "text", "block",
                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
@@ -202,22 +230,20 @@ def similar_document_groups(docs: DataFrame, shingle: int = SHINGLE,
     signed = with_results(docs.select(F.col("doc_id").cast("long"), "text"), _signer(shingle, similarity, counts),
                           "n_shingles long, digest binary, heads array<long>, prefix array<long>", keep=["doc_id"]).checkpoint()
     usable = signed.where("digest is not null and doc_id is not null")
-    firsts = (usable.groupBy("digest")
-              .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                   F.first("heads").alias("heads"), F.first("prefix").alias("prefix")).checkpoint())
+    firsts = usable.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    distinct = _only(usable, firsts)
 
-    heads = firsts.select(F.explode("heads").alias("group"), "doc_id", F.col("doc_id").alias("kin"), "n_shingles")
+    heads = distinct.select(F.explode("heads").alias("group"), "doc_id", F.col("doc_id").alias("kin"), "n_shingles").distinct()
     links = _compare(docs, heads, find)
 
-    joined = connected_components(links).withColumnRenamed("node", "doc_id")
-    tokens = (firsts.select("doc_id", "n_shingles", "prefix").join(joined, "doc_id", "left")
-              .select(F.explode("prefix").alias("group"), "doc_id",
-                      F.coalesce("component", "doc_id").alias("kin"), "n_shingles"))
-    # Stored, so that the join shuffles both sides plainly and Spark can split a very common token.
+    joined = connected_components(links).withColumnRenamed("node", "doc_id").checkpoint()
+    joined = F.broadcast(joined) if joined.count() <= SENT_ROWS else joined
+    tokens = (distinct.join(joined, "doc_id", "left")
+              .select(F.explode("prefix").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("kin"), "n_shingles"))
     open_tokens = (tokens.groupBy("group").agg(F.min("kin").alias("low"), F.max("kin").alias("high"))
                    .where("low < high").select("group").checkpoint())
     least = F.expr(f"1 + (n_shingles * {similarity[0]} + {similarity[1] - 1}) div {similarity[1]} div {SPARE}")
-    shared = tokens.join(open_tokens, "group").checkpoint()
+    shared = _only(tokens, open_tokens).distinct().checkpoint()
     able = (shared.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("n")).where(F.col("n") >= least)
             .select("doc_id", "n_shingles"))
     links = links.union(_compare(docs, shared.join(able, ["doc_id", "n_shingles"]), find))
