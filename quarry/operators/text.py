@@ -17,27 +17,29 @@ from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 # inside, alone or around text, as in arguments and tables.  Possessive repeats keep the
 # match from recursing, however long the template is.
 TEMPLATE = r"\{\{[^{}]*+(?:(?:\{(?!\{)[^{}]*+\}|\{(?!\{)|\}(?!\}))[^{}]*+)*+\}\}"
+# Innermost link: "[[" and "]]" with no other "[[" between; group 1 is what follows the first "|", or all.
+LINK = r"\[\[(?:(?:[^\[\]|]|\[(?!\[))*+\|)?((?:[^\[\]]|\[(?!\[))*+)\]\]"
 # Maximal runs of Unicode letters and digits.
 TOKEN = r"[\p{L}\p{N}]+"
 LETTERS_ONLY = r"^\p{L}+\z"
 
 
-def _remove_templates(text: Column) -> Column:
-    """Remove templates innermost first until none remain.
+def _replace_innermost(text: Column, opening: str, pattern: str, replacement: str) -> Column:
+    """Replace matches of ``pattern``, which holds no other such match, until none remain.
 
-    Each pass removes every innermost template; a pass that finds none
-    marks the text done, and the remaining passes return it untouched.  So
-    a page costs (nesting depth + 1) scans, while the number of "{{" only
-    bounds the loop.
+    Each pass replaces every innermost match; a pass that finds none marks
+    the text done, and the remaining passes return it untouched.  So a page
+    costs (nesting depth + 1) scans, while the number of ``opening`` marks
+    only bounds the loop.
     """
-    n_open = F.size(F.regexp_extract_all(text, F.lit(r"\{\{"), 0))
+    n_open = F.size(F.regexp_extract_all(text, F.lit(opening), 0))
     passes = F.filter(F.sequence(F.lit(0), n_open), lambda i: i > 0)
     start = F.struct(text.alias("text"), F.lit(False).alias("done"))
 
     def step(acc, _i):
-        found = acc["text"].rlike(TEMPLATE)
+        found = acc["text"].rlike(pattern)
         return (F.when(acc["done"], acc)
-                .when(found, F.struct(F.regexp_replace(acc["text"], TEMPLATE, "").alias("text"),
+                .when(found, F.struct(F.regexp_replace(acc["text"], pattern, replacement).alias("text"),
                                       F.lit(False).alias("done")))
                 .otherwise(F.struct(acc["text"].alias("text"), F.lit(True).alias("done"))))
 
@@ -48,18 +50,18 @@ def clean_wiki_text(body: Column) -> Column:
     """Reduce wiki markup to plain text, in a fixed order of steps.
 
     Comments, references, templates (nested ones innermost first), tables and
-    category links are removed; links and external links become their label;
+    category links are removed; links, also those in the label of another
+    link, and external links become their label;
     bold/italic apostrophe runs and heading "=" runs go; remaining HTML tags
     are dropped; white space runs become one space.
     """
     t = F.regexp_replace(body, r"(?s)<!--.*?-->", "")
     t = F.regexp_replace(t, r"(?s)<ref(?:\s[^>]*)?/>", "")
     t = F.regexp_replace(t, r"(?s)<ref(?:\s[^>]*)?>.*?</ref>", "")
-    t = _remove_templates(t)
+    t = _replace_innermost(t, r"\{\{", TEMPLATE, "")
     t = F.regexp_replace(t, r"(?s)\{\|.*?\|\}", "")
     t = F.regexp_replace(t, r"\[\[Category:[^\]]*\]\]", "")
-    t = F.regexp_replace(t, r"\[\[([^\]|]*)\|([^\]]*)\]\]", "$2")
-    t = F.regexp_replace(t, r"\[\[([^\]|]*)\]\]", "$1")
+    t = _replace_innermost(t, r"\[\[", LINK, "$1")
     t = F.regexp_replace(t, r"\[[A-Za-z][A-Za-z0-9+.\-]*://[^\s\]]*\s+([^\]]*)\]", "$1")
     t = F.regexp_replace(t, r"'{2,}", "")
     t = F.regexp_replace(t, r"(?m)^[ \t]*=+[ \t]*(.*?)[ \t]*=+[ \t]*$", "$1")

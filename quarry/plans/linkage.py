@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.operators.components import connected_components
 from quarry.operators.linkage import (THRESHOLDS, flag_threshold, match_score,
                                       score_distribution, threshold_crosstab)
 from quarry.operators.profile import column_summary, ranked_counts, row_count, summary_long
@@ -116,6 +118,37 @@ def linkage_report_from_files(spark: SparkSession, path: str, thresholds=THRESHO
     return _write_report(out, pairs, thresholds)
 
 
+def link_records(scored: DataFrame, threshold: float) -> DataFrame:
+    """Each record id of the scored pairs with its entity: ``record_id, entity_id, n_records``.
+
+    A pair links its records when its score reaches ``threshold``; records
+    that any chain of links joins are one entity, named by its smallest id.
+    """
+    records = scored.select(F.explode(F.array("id_1", "id_2")).alias("record_id")).distinct()
+    links = scored.where(F.col("score") >= F.lit(float(threshold))).select(F.col("id_1").alias("a"), F.col("id_2").alias("b"))
+    found = connected_components(links).withColumnRenamed("node", "record_id")
+    entities = records.join(found, "record_id", "left").select(
+        "record_id", F.coalesce("component", "record_id").alias("entity_id"))
+    sizes = entities.groupBy("entity_id").agg(F.count("*").alias("n_records"))
+    return entities.join(sizes, "entity_id").select("record_id", "entity_id", "n_records")
+
+
+def linked_records_job(spark: SparkSession, root: str, threshold: float = 4.0,
+                       outputs: RunOutputs | None = None) -> DataFrame:
+    """Group records into entities by the pairs that score at least ``threshold``; one row per record.
+
+    Writes ``rejected_lines``, ``links`` (the linking pairs with their scores)
+    and ``entities``.  The true match status takes no part.
+    """
+    out = outputs or RunOutputs(spark, "linked_records_job")
+    parsed = parse_pair_lines(read_table(spark, root, "pair_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    out.write("rejected_lines", rejected_pairs(parsed), read_back=False)
+    scored = out.write("scores", match_score(accepted_pairs(parsed)).select("line_no", "id_1", "id_2", "score"))
+    parsed.unpersist()
+    out.write("links", scored.where(F.col("score") >= F.lit(float(threshold))), read_back=False)
+    return out.write("entities", link_records(scored, threshold))
+
+
 def _write_report(out: RunOutputs, pairs: DataFrame, thresholds) -> DataFrame:
     """Write the profile, score distribution and crosstab of typed pairs; returns the crosstab."""
     out.write("row_count", row_count(pairs), read_back=False)

@@ -130,6 +130,20 @@ def extract_wiki_pages(spark: SparkSession, root: str, outputs: RunOutputs | Non
         KEY, "page_id", "title", "ns", "redirect_title", "body"), corpus.rejected)
 
 
+def wiki_pages_from_dump(spark: SparkSession, path: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Page id, title, namespace, redirect target and body of each page in a folder of wiki dump files.
+
+    Pages with an empty body are dropped.  Writes ``pages``, and
+    ``rejected_pages`` with the records that are not well-formed.
+    """
+    out = outputs or RunOutputs(spark, "wiki_pages_from_dump")
+    records = W.read_xml_records(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
+    out.write("rejected_pages", records.join(W.rejected_page_records(records), "offset").select("reason", "xml"), read_back=False)
+    pages = out.write("pages", W.extract_wiki_pages(records).select("page_id", "title", "ns", "redirect_title", "body"))
+    records.unpersist()
+    return pages
+
+
 def clean_wiki_markup(spark: SparkSession, root: str) -> DataFrame:
     """Each page's body reduced from wiki markup to plain text."""
     return WikiCorpus(spark, root).text

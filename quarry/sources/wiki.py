@@ -15,21 +15,19 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 
 
 def read_xml_records(spark, path: str, tag: str = "page") -> DataFrame:
-    """One row per ``<tag>`` element of a large XML dump: ``offset, xml``.
+    """One row per ``<tag>`` element of large XML dumps: ``offset, xml``.
 
-    The file is read as text records ending at the closing tag, so a large
-    dump is split across tasks like any text file.  Chunks without an
-    opening tag (the trailer) are dropped, the preamble before the opening
-    tag is cut, and the closing tag is restored.  ``offset`` is a unique id
-    that grows with file position (not a byte position).
+    A record runs from ``<tag>`` to the next ``</tag>`` of the same file; what
+    lies outside is ignored, also an element that its file does not finish.
+    Files are read as text cut at the opening tags, so a large dump is split
+    across tasks like any text file, and a broken record leaves the others as
+    they are.  ``offset`` is a unique id that grows with the position in a file.
     """
     close = f"</{tag}>"
-    chunks = spark.read.option("lineSep", close).text(path)
-    start = F.expr(f"regexp_instr(value, '<{tag}[ >]')")
-    return (chunks.select("value", start.alias("_start"))
-            .where(F.col("_start") > 0)
+    return (spark.read.option("lineSep", f"<{tag}>").option("recursiveFileLookup", True).text(path)
+            .where(F.contains("value", F.lit(close)))
             .select(F.monotonically_increasing_id().alias("offset"),
-                    F.concat(F.expr("substring(value, _start)"), F.lit(close)).alias("xml")))
+                    F.concat(F.lit(f"<{tag}>"), F.substring_index("value", close, 1), F.lit(close)).alias("xml")))
 
 
 # Anything but white space and comments after the root element.
