@@ -1,31 +1,26 @@
-"""Join helpers: broadcast only a side whose size has been checked."""
+"""Join helpers: send a side to all tasks only if it is known to be small."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a lookup table is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from quarry.session import work_dir
 
+# Bytes of row text up to which a lookup table is shipped whole to every task.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      persist: bool = True) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The size is measured, not assumed: the table is materialised (persisted,
-    so the count is not wasted) and counted.  Beyond the bound the plain
-    table is returned and Spark plans a shuffle join, which AQE may still
-    turn into a broadcast at run time.
-    """
-    if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
 
+def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """The rows of ``df``, with a broadcast hint if they take at most ``max_bytes``.
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting it when it is small."""
-    return big.join(bounded_broadcast(small, max_rows), on, how)
+    The table is written to the shared work folder and measured there, so it
+    is computed once and holds no memory.  Beyond the bound Spark plans a
+    shuffle join.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, 'lookups')}/table.parquet"
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored

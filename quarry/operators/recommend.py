@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import array_dot
-from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from quarry.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast
+from quarry.operators.numbering import numbered
 from quarry.session import ensure_checkpoint_dir
 
 
 def canonicalize_ids(plays: DataFrame, aliases: DataFrame, item_col: str = "artist_id",
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Replace an aliased item id by its canonical id, one hop; rows are not merged.
 
     ``aliases`` holds ``variant_id, canonical_id`` with one row per variant.
     It is a small lookup table, so it is broadcast when its size allows and
     the play log is never shuffled for this join.
     """
-    lookup = bounded_broadcast(aliases.select("variant_id", "canonical_id"), max_broadcast_rows)
+    lookup = bounded_broadcast(aliases.select("variant_id", "canonical_id"), max_broadcast_bytes)
     joined = plays.join(lookup, plays[item_col] == lookup["variant_id"], "left")
     cols = [F.coalesce("canonical_id", item_col).alias(item_col) if c == item_col else F.col(c)
             for c in plays.columns]
@@ -106,11 +107,17 @@ MAX_BROADCAST_USERS = 10_000
 
 def _rank_items(ufac: DataFrame, ifac: DataFrame, n: int, user_col: str, item_col: str,
                 had: DataFrame | None = None) -> DataFrame:
-    """The ``n`` best items of ``ifac`` for every user of ``ufac``, without the pairs in ``had``."""
+    """The ``n`` best items of ``ifac`` for every user of ``ufac``, without the distinct pairs in ``had``.
+
+    With ``had``, the best items are kept first, as many more as any user
+    has, so that only they meet the pairs to leave out.
+    """
+    most = had.groupBy(user_col).count().agg(F.max("count")).first()[0] or 0 if had is not None else 0
     scored = (ifac.select(item_col, F.col("features").alias("ifeat"))
               .crossJoin(ufac.select(user_col, F.col("features").alias("ufeat")))
               .select(user_col, item_col, array_dot("ufeat", "ifeat").cast("float").alias("score")))
     if had is not None:
+        scored = top_n_per_key(scored, user_col, "score", item_col, n + most).drop("rank")
         scored = scored.join(had, [user_col, item_col], "left_anti")
     return (top_n_per_key(scored, user_col, "score", item_col, n)
             .select(user_col, F.col("rank").cast("int"), item_col, "score"))
@@ -178,3 +185,53 @@ def recommend_all(model: ALSModel, n: int = 5, user_col: str = "user_id",
              .where(F.col("_copy") <= n).drop("_copy"))
     tied = user_factors(model, user_col).join(ranked.where(open_tie).select(user_col), user_col, "left_semi")
     return settled.unionByName(_rank_items(tied, items, n, user_col, item_col))
+
+
+def recommend_all_unseen(model: ALSModel, seen: DataFrame, n: int = 5, user_col: str = "user_id",
+                         item_col: str = "artist_id", tie_window: int = 5) -> DataFrame:
+    """Top ``n`` items for every user of ``seen`` among the items that the user has not seen.
+
+    ``seen`` holds distinct ``user_col, item_col`` rows.  Among a user's best
+    ``n + h`` items, h being the number seen, at least ``n`` are new.  Users
+    are ranked together by the size of that number, in steps of four times, so
+    that a few with a long history do not make all lists long.  Ties go to the
+    smaller item id; a user whose last place may tie with items beyond the
+    list is ranked over all items.
+    """
+    spark = seen.sparkSession
+    ensure_checkpoint_dir(spark)
+    needed = F.ceil(F.log(F.count("*") + n + tie_window) / F.log(F.lit(4.0))).cast("int")
+    levels = seen.groupBy(user_col).agg(needed.alias("level")).checkpoint()
+    lists = None
+    for row in levels.select("level").distinct().orderBy("level").collect():
+        size = 4 ** row.level
+        part = (model.recommendForUserSubset(levels.where(F.col("level") == row.level), size)
+                .select(user_col, F.explode("recommendations").alias("r"), F.lit(size).alias("size"),
+                        F.size("recommendations").alias("n_listed"), F.array_min("recommendations.rating").alias("least"))
+                .select(user_col, f"r.{item_col}", F.col("r.rating").alias("score"), "least", (F.col("n_listed") == F.col("size")).alias("full")))
+        lists = part if lists is None else lists.unionByName(part)
+    if lists is None:
+        return spark.createDataFrame([], f"{user_col} int, rank int, {item_col} int, score float")
+    best = top_n_per_key(lists.join(seen, [user_col, item_col], "left_anti"), user_col, "score", item_col, n).checkpoint()
+    # A list holds the best items in score, but among equal scores at its end it may lack smaller ids.
+    tied = best.where(F.col("full") & (F.col("score") == F.col("least"))).select(user_col).distinct()
+    settled = best.join(tied, user_col, "left_anti").select(user_col, F.col("rank").cast("int"), item_col, "score")
+    again = _rank_items(user_factors(model, user_col).join(tied, user_col, "left_semi"), item_factors(model, item_col), n,
+                        user_col, item_col, seen.join(tied, user_col, "left_semi"))
+    return settled.unionByName(again)
+
+
+def popular_unseen(totals: DataFrame, seen: DataFrame, n: int = 5, user_col: str = "user_id",
+                   item_col: str = "artist_id") -> DataFrame:
+    """The ``n`` most played items that each user of ``seen`` has not seen, ties to the smaller id.
+
+    ``totals`` holds one ``item_col, total_plays`` row per item.  A user with
+    h seen items finds ``n`` new ones among the ``n + h`` most played, so the
+    lists together are about as long as ``seen``.
+    """
+    charts = bounded_broadcast(numbered(totals.select(item_col, "total_plays"), [F.desc("total_plays"), F.asc(item_col)], "place"))
+    places = (seen.groupBy(user_col).agg((F.count("*") + n).alias("_last"))
+              .select(user_col, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_last"))).alias("place")))
+    fresh = places.join(charts, "place").join(seen, [user_col, item_col], "left_anti")
+    return (top_n_per_key(fresh, user_col, "total_plays", item_col, n)
+            .select(user_col, F.col("rank").cast("int"), item_col, F.col("total_plays").cast("float").alias("score")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from quarry.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast
 
 # Innermost template: "{{" up to "}}" with no other "{{" between.  Single braces may stand
 # inside, alone or around text, as in arguments and tables.  Possessive repeats keep the
@@ -81,10 +81,10 @@ def explode_tokens(docs: DataFrame, tokens: str = "tokens", keys=("offset", "tit
 
 
 def lemmatize_long(tokens_long: DataFrame, dictionary: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Adds ``lemma``: the dictionary lemma of an exactly equal form, else the token."""
     lookup = bounded_broadcast(dictionary.select(F.col("form").alias("token"), "lemma"),
-                               max_broadcast_rows)
+                               max_broadcast_bytes)
     return (tokens_long.join(lookup, "token", "left")
             .withColumn("lemma", F.coalesce("lemma", "token")))
 
@@ -95,10 +95,10 @@ def term_keep(lemma: Column, is_stop: Column, min_len: int = 3) -> Column:
 
 
 def mark_stop_words(lemmas_long: DataFrame, stop_words: DataFrame,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Adds ``is_stop`` by an exact, case-sensitive lookup in the stop list."""
     stops = bounded_broadcast(stop_words.select(F.col("word").alias("lemma"))
-                              .distinct().withColumn("is_stop", F.lit(True)), max_broadcast_rows)
+                              .distinct().withColumn("is_stop", F.lit(True)), max_broadcast_bytes)
     return (lemmas_long.join(stops, "lemma", "left")
             .withColumn("is_stop", F.coalesce("is_stop", F.lit(False))))
 

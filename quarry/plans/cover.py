@@ -12,7 +12,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from quarry.operators.split import split_sides
 from quarry.plans.outputs import RunOutputs
 from quarry.session import default_parallelism
 from quarry.sources.validation import (COVER_CLASSES, COVER_KEY, COVER_LABEL, cover_feature_names,
-                                    load_cover_plots as validate, rejected_cover_plots)
-from quarry.sources.tables import read_table
+                                    load_cover_plots as validate, parse_parcel_lines, rejected_cover_plots)
+from quarry.sources.tables import read_lines, read_table
 
 SEED = 42
 NUM_CLASSES = max(COVER_CLASSES) + 1
@@ -215,6 +216,30 @@ def cover_type_classification_job(spark: SparkSession, root: str, seed: int = SE
     return result
 
 
+def train_parcel_tree(spark: SparkSession, root: str, path: str, seed: int = SEED) -> None:
+    """Fit the default tree on the train side and save it in the new folder ``path``."""
+    model, data, _ = _fit_default(spark, root, seed)
+    model.save(path)
+    data.unpersist()
+
+
+def score_parcel_files(spark: SparkSession, model_path: str, files: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """``plot_id, prediction`` for every line of headerless CSV files, by the tree saved in ``model_path``.
+
+    A line holds the parcel id and the features in the order that the tree was
+    fitted with, all whole numbers.  Writes ``predictions``, and
+    ``rejected_lines`` with the lines that do not.
+    """
+    out = outputs or RunOutputs(spark, "score_parcel_files")
+    model = DecisionTreeClassificationModel.load(model_path)
+    parsed = parse_parcel_lines(read_lines(spark, files), model.numFeatures).persist(StorageLevel.MEMORY_AND_DISK)
+    out.write("rejected_lines", parsed.where("features is null").select("line"), read_back=False)
+    parcels = parsed.where("features is not null").select("plot_id", array_to_vector("features").alias("features"))
+    result = out.write("predictions", model.transform(parcels).select("plot_id", "prediction"))
+    parsed.unpersist()
+    return result
+
+
 # Elevation-rule reports -----------------------------------------------------
 
 def elevation_rule(elevation: str = "Elevation"):

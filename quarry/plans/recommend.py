@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import recommend as R
 from quarry.operators.profile import column_ranges
+from quarry.operators.split import split_sides
 from quarry.plans.outputs import RunOutputs
 from quarry.sources import listening as S
 from quarry.sources.tables import read_table
@@ -294,6 +295,49 @@ def artist_recommendation_job(spark: SparkSession, root: str, user_id: int = DEF
     return result
 
 
+def recommender_holdout_job(spark: SparkSession, root: str, n: int = 5, held_out: float = 0.1, seed: int = 42,
+                            outputs: RunOutputs | None = None) -> DataFrame:
+    """How many held-out (listener, artist) pairs the factors hit with ``n`` suggestions, and how many popularity does.
+
+    Both suggest artists that the listener has no training row for.  Only
+    listeners with training and held-out pairs count.  Writes ``split``,
+    ``user_factors``, ``item_factors`` and ``suggestions``.
+    """
+    out = outputs or RunOutputs(spark, "recommender_holdout_job")
+    pair = F.concat_ws(":", "user_id", "artist_id")
+    plays = split_sides(_canonical(spark, root).withColumn("pair", pair), "pair", (1 - held_out, held_out),
+                        ("train", "held out"), seed).drop("pair")
+    plays = out.write("sided_plays", plays)
+    split = out.write("split", plays.select("user_id", "artist_id", "side").distinct())
+    known = split.where("side = 'train'").drop("side")
+    asked = split.where("side = 'held out'").drop("side").join(known.select("user_id").distinct(), "user_id", "left_semi")
+    asked = out.hold(asked)
+    users = asked.select("user_id").distinct()
+
+    training = plays.where("side = 'train'").select("user_id", "artist_id", "n_plays")
+    if not users.isEmpty():
+        parts = default_parallelism(spark)
+        training = out.hold(training if training.rdd.getNumPartitions() >= parts else training.repartition(parts))
+        model = R.fit_implicit_als(training, num_blocks=als_blocks(training), **ALS_PARAMS)
+        out.write("user_factors", R.user_factors(model), read_back=False)
+        out.write("item_factors", R.item_factors(model), read_back=False)
+        seen = out.hold(known.join(users, "user_id", "left_semi"))
+        by_factors = R.recommend_all_unseen(model, seen, n)
+        by_plays = R.popular_unseen(R.play_totals(training, ["artist_id"]), seen, n)
+        suggestions = out.write("suggestions", by_factors.withColumn("model", F.lit("factors"))
+                                .unionByName(by_plays.withColumn("model", F.lit("popularity"))))
+        hits = suggestions.join(asked, ["user_id", "artist_id"]).groupBy("model").agg(F.count("*").alias("n_hits"))
+    else:
+        hits = spark.createDataFrame([], "model string, n_hits bigint")
+    models = spark.createDataFrame([("factors",), ("popularity",)], "model string")
+    totals = asked.agg(F.count_distinct("user_id").alias("n_users"), F.count("*").alias("n_held_out"))
+    result = out.write("hit_rates", models.crossJoin(F.broadcast(totals)).join(hits, "model", "left").select(
+        "model", "n_users", "n_held_out", F.coalesce("n_hits", F.lit(0).cast("bigint")).alias("n_hits"),
+        F.try_divide(F.coalesce("n_hits", F.lit(0)), F.col("n_held_out")).alias("hit_rate")))
+    out.release()
+    return result
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) over the raw line tables.
 

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators import concepts as C
 from quarry.operators import text as T
 from quarry.operators.tables import top_k
 from quarry.plans.outputs import RunOutputs
@@ -269,4 +270,39 @@ def wiki_tfidf_job(spark: SparkSession, root: str, vocab_size: int = VOCAB_SIZE,
     return result
 
 
+def wiki_concepts_job(spark: SparkSession, root: str, k: int = 25, n_terms: int = 10, vocab_size: int = VOCAB_SIZE,
+                      outputs: RunOutputs | None = None) -> DataFrame:
+    """The ``k`` strongest concepts of the wiki, each with the ``n_terms`` terms that weigh most in it.
+
+    A concept is a singular vector of the TF-IDF matrix, whose entries are
+    large for terms that occur in the same documents.  Writes
+    ``rejected_records``, ``term_vectors`` (every term's weight per concept)
+    and ``document_weights`` (the same for documents, from the left singular
+    vectors; matrix entry = sum of document weight x singular value x term weight).
+    """
+    out = outputs or RunOutputs(spark, "wiki_concepts_job")
+    corpus = WikiCorpus(spark, root, vocab_size)
+    out.write("rejected_records", corpus.rejected, read_back=False)
+    vocabulary = [r.term for r in corpus.vocabulary.orderBy("term_id").collect()]
+    weights = out.write("weights", corpus.weights)
+    values, vectors = [], [[] for _ in vocabulary]
+    if not weights.where("weight > 0").isEmpty():
+        values, vectors = C.strongest_concepts(C.tfidf_rows(corpus.documents, vocabulary), k, len(vocabulary))
+        values, vectors = values.tolist(), vectors.tolist()
+    by_term = spark.createDataFrame([(i, t, v) for i, (t, v) in enumerate(zip(vocabulary, vectors))],
+                                    "term_id int, term string, entries array<double>")
+    strength = spark.createDataFrame([(i, v) for i, v in enumerate(values, 1)], "concept int, singular_value double")
+    terms = out.write("term_vectors", by_term.select("term_id", "term", F.posexplode("entries").alias("place", "weight"))
+                      .select((F.col("place") + 1).alias("concept"), "term_id", "term", "weight")
+                      .join(F.broadcast(strength), "concept"))
+    if values:
+        entries = C.document_concepts(weights, by_term.select("term_id", "entries"), values, KEY)
+        pages = corpus.documents.select(KEY, "title", F.explode(F.sequence(F.lit(1), F.lit(len(values)))).alias("concept"))
+        out.write("document_weights", pages.join(entries, [KEY, "concept"], "left").fillna(0.0, ["weight"]), read_back=False)
+    corpus.release()
+    place = F.row_number().over(Window.partitionBy("concept").orderBy(F.desc(F.abs("weight")), "term"))
+    return (terms.withColumn("rank", place).where(F.col("rank") <= n_terms)
+            .select("concept", "singular_value", "rank", "term", "weight"))
+
+
 READ_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words"

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import INT_TEXT
+
 COVER_KEY = "plot_id"
 COVER_LABEL = "Cover_Type"
 COVER_CLASSES = list(range(1, 8))
@@ -48,6 +50,16 @@ def rejected_cover_plots(plots: DataFrame) -> DataFrame:
     return plots.where(reason.isNotNull()).select(COVER_KEY, reason.alias("reason"))
 
 
+def parse_parcel_lines(lines: DataFrame, n_features: int) -> DataFrame:
+    """``line, plot_id, features`` of CSV lines with an id and ``n_features`` 32-bit integers; nulls for other lines."""
+    whole = F.col("value").rlike(rf"^{INT_TEXT}(?:,{INT_TEXT}){{{n_features}}}\z")
+    fields = F.when(whole, F.split("value", ","))
+    parsed = lines.select(F.col("value").alias("line"), F.get(fields, 0).try_cast("bigint").alias("plot_id"),
+                          F.transform(F.slice(fields, 2, n_features), lambda x: x.try_cast("int").cast("double")).alias("features"))
+    good = F.col("plot_id").isNotNull() & F.forall("features", lambda x: x.isNotNull())
+    return parsed.select("line", F.when(good, F.col("plot_id")).alias("plot_id"), F.when(good, F.col("features")).alias("features"))
+
+
 def connection_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != CONNECTION_KEY]
 

@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from quarry.operators.joins import bounded_broadcast, lookup_join
+from quarry.operators.joins import bounded_broadcast
 from quarry.operators.linkage import match_score, threshold_crosstab
 from quarry.operators.profile import describe_columns
 from quarry.sources.pairs import read_csv_header, read_csv_positional
@@ -48,7 +48,6 @@ def test_csv_by_position(spark):
 def test_broadcast_only_within_bound(spark):
     big = spark.range(100).withColumnRenamed("id", "k")
     small = spark.createDataFrame([(i, f"v{i}") for i in range(10)], "k long, v string")
-    hinted = big.join(bounded_broadcast(small, max_rows=100), "k")
-    plain = big.join(bounded_broadcast(small, max_rows=5), "k")
+    hinted = big.join(bounded_broadcast(small, max_bytes=1000), "k")
+    plain = big.join(bounded_broadcast(small, max_bytes=50), "k")
     assert sorted(tuple(r) for r in hinted.collect()) == sorted(tuple(r) for r in plain.collect())
-    assert lookup_join(big, small, "k", "left", max_rows=5).count() == 100
