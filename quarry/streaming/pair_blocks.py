@@ -11,29 +11,24 @@ partitions of the blocks in the batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.sources.pairs import PAIR_FIELDS, accepted_pairs, parse_pair_lines, rejected_pairs
+from quarry.sources.pairs import (FLAG_FIELDS, ID_FIELDS, NAME_FIELDS, PAIR_FIELDS, accepted_pairs, parse_pair_lines,
+                                  rejected_pairs)
+from quarry.streaming.files import path_exists
 
 LINE_SCHEMA = "line_no bigint, block string, line string"
 TABLE_COLUMNS = ["line_no", "block"] + PAIR_FIELDS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+TABLE_SCHEMA = ", ".join(["line_no bigint, block string", *(f"{c} int" for c in ID_FIELDS), *(f"{c} double" for c in NAME_FIELDS),
+                          *(f"{c} int" for c in FLAG_FIELDS), "is_match boolean"])
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, blocks: list[str]) -> None:
     """Append rows whose line_no is not in the table yet (only their blocks are read)."""
     rows = rows.dropDuplicates(["line_no"])
-    if _exists(spark, path):
+    if path_exists(spark, path):
         have = (spark.read.schema(rows.schema).parquet(path)
                 .where(F.col("block").isin(blocks)).select("line_no"))
         rows = rows.join(have, "line_no", "left_anti")
@@ -83,8 +78,5 @@ def start_pair_block_loader(spark: SparkSession, source_dir: str, table_path: st
 
 
 def read_pair_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
-
-
-def checkpoint_folder(base: str, name: str) -> str:
-    return os.path.join(base, name) if "://" not in base else f"{base.rstrip('/')}/{name}"
+    """The written pairs; block names are text, also those that look like numbers."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)

@@ -2,11 +2,10 @@
 
 Log lines land as Parquet files of ``(line_no, line)`` rows.  Valid lines are
 parsed, resolved one alias hop against the static alias table (broadcast),
-and summed in Spark's checkpointed streaming state.  Each micro-batch's
-changed totals are written under ``updates/batch_id=<id>`` with overwrite,
-so a replayed batch rewrites the same folder instead of adding to it; the
-current table keeps, per key, the row of the latest batch.  Invalid lines go
-to a quarantine file sink, which is exactly-once by itself.
+and summed in Spark's checkpointed streaming state.  Each micro-batch puts its
+changed totals in place of the old ones in the written table, and may be
+replayed.  Invalid lines go to a quarantine file sink, which is exactly-once
+by itself.
 """
 
 from __future__ import annotations
@@ -17,14 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.recommend import canonicalize_ids
 from quarry.sources.listening import parse_play_lines
+from quarry.streaming.tables import read_totals, replace_in_table
 
 LINE_SCHEMA = "line_no bigint, line string"
 KEYS = ["user_id", "artist_id"]
-
-
-def _write_updates(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    (batch.select(*KEYS, "total_plays", "n_lines")
-     .write.mode("overwrite").parquet(f"{table_path}/updates/batch_id={batch_id}"))
+TOTALS_SCHEMA = "user_id int, artist_id int, total_plays bigint, n_lines bigint"
 
 
 def start_play_totals(spark: SparkSession, source: str, aliases: DataFrame, table_path: str,
@@ -65,7 +61,7 @@ def _start(spark, source, aliases, table_path, quarantine_path, checkpoint_path,
                    F.count(F.lit(1)).alias("n_lines")))
     trig = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     totals_query = (totals.writeStream.outputMode("update")
-                    .foreachBatch(lambda df, batch_id: _write_updates(df, batch_id, table_path))
+                    .foreachBatch(lambda df, batch_id: replace_in_table(df, batch_id, table_path, KEYS))
                     .option("checkpointLocation", f"{checkpoint_path}/totals")
                     .trigger(**trig).start())
     rejected = (parsed.where(F.col("reject_reason").isNotNull())
@@ -78,18 +74,5 @@ def _start(spark, source, aliases, table_path, quarantine_path, checkpoint_path,
 
 
 def current_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The upserted table: for each key, the totals written by the latest batch."""
-    updates = spark.read.parquet(f"{table_path}/updates")
-    latest = F.max_by(F.struct("total_plays", "n_lines"), "batch_id")
-    return (updates.groupBy(*KEYS).agg(latest.alias("t"))
-            .select(*KEYS, "t.total_plays", "t.n_lines"))
-
-
-def compact_totals(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
-    """Write the resolved totals as a plain table and return it read back.
-
-    Run it between stream runs (or on a schedule) so that readers scan one
-    row per key instead of the update log.
-    """
-    current_totals(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+    """The written table: one row of totals per key."""
+    return read_totals(spark, table_path, TOTALS_SCHEMA)
