@@ -58,10 +58,11 @@ class TreeEncoder:
     def _encode_word(self, word: str) -> bytes:
         if len(word) > self.piece:
             return self.encode_stretch(word).astype("<u4").tobytes()
-        # Letters and a final stop are pieces of their own, and plain letters need no more than the merges.
+        # Letters and a final stop are pieces of their own, if they are still letters in lower case: a capital may
+        # turn into a letter and a mark, and marks go with the stop.  Plain letters need no more than the merges.
         end = self.stops.get(word[-1:], b"")
         core = word[:-1] if end else word
-        if core.isalpha():
+        if core.isalpha() and core.lower().isalpha():
             if core in self.known:
                 return self.known[core] + end
             if core.isascii():

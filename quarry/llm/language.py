@@ -126,7 +126,7 @@ def train_languages(docs: DataFrame, sample: int = SAMPLE, buckets: int = BUCKET
     """Fit on at most ``sample`` rows with a text and a ``lang``, chosen by a hash of ``doc_id``.
 
     Whole texts are counted in the tasks; the driver gets at most ``buckets``
-    counts per row.  At least one labelled row is needed.
+    counts per row.  Without any labelled row the model knows no language.
     """
     def make():
         count = SubwordCounter(buckets)
@@ -142,7 +142,7 @@ def train_languages(docs: DataFrame, sample: int = SAMPLE, buckets: int = BUCKET
     rows = with_results(labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id"), make,
                         "at array<int>, n array<long>", keep=["doc_id", "lang"]).toPandas()
     if rows.empty:
-        raise ValueError("no row has both a text and a lang to learn from")
+        return LanguageModel([], np.zeros((buckets, 0), np.float32), np.zeros(0), 1.0, 0.0)
     rows = rows.sort_values(["doc_id", "lang"])
     return fit_languages(list(zip(rows["at"], rows["n"])), rows["lang"].tolist(), buckets)
 
@@ -159,7 +159,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, reject: bool = True
 
         def identify(text: bytes) -> tuple:
             text = text.decode("utf-8", "surrogatepass")
-            if not any(map(str.isalpha, text)):
+            if not model.languages or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
             p = model.probabilities(count(text))
             best = int(p.argmax())

@@ -22,11 +22,12 @@ from quarry.sources.tables import table_path
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<(?:[!?]|/?[a-zA-Z])[^>]*(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 NOT_LETTERS = re.compile(r"[\W\d_]+")
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements without an end tag, elements whose content is not markup, and elements that do not break lines of text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -55,6 +56,11 @@ NOT_ARTICLE_NAMES = set(
     "overlay pagefooter pager pagination popup promo promoted promotion recommended related relatedarticles relatedposts "
     "replies reply respond rightsidebar search searchform share sharebuttons sharing sidebar signup sitefooter sitenav "
     "sitenavigation social sociallinks socialshare sponsor sponsored subscribe subscription taboola toolbar widget".split())
+# A name of several words stands for the same if the others only say where or what kind of box it is.
+BOX_WORDS = set(
+    "area bar block blog body bottom box button buttons col column container content dialog entry form global group holder "
+    "icons inner item items layer left link links list main message module outer page panel post right row section site "
+    "slot strip text top unit user view wrap wrapper zone".split())
 COMMENTS = set("comment comments commentsarea commentsection disqus disqusthread".split())
 PAGE_HEADER = {"header", "siteheader"}
 ARTICLE = {"article", "main"}
@@ -72,7 +78,7 @@ class Page:
         self.tags, self.parents, self.skipped, self.foreign = ["html"], [-1], [False], [False]
         self.other = set()  # article elements that name themselves as something else
         self.first, self.last, self.pieces = [0], [0], []
-        self.open = [0]
+        self.open, self.n_open = [0], Counter(["html"])
         at = 0
         while True:
             mark = MARKUP.search(source, at)
@@ -97,7 +103,7 @@ class Page:
             self.pieces.append((self.open[-1], html.unescape(text)))
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in ("html", "body") and (tag == "html" or "body" in self.tags):
+        if tag in ("html", "body") and (tag == "html" or self.n_open["body"]):
             return
         while self._in_foreign() and tag in ENDS_FOREIGN:
             self._pop()
@@ -119,6 +125,7 @@ class Page:
             self.pieces.append((node, None))
         if not (attributes.endswith("/") if foreign else tag in VOID):
             self.open.append(node)
+            self.n_open[tag] += 1
 
     def _in_foreign(self) -> bool:
         """Whether the next tag belongs to a drawing or formula."""
@@ -141,12 +148,14 @@ class Page:
             values.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
         plain = lambda name: NOT_LETTERS.sub("", name.lower())
         names = {plain(w) for w in f"{values.get('class', '')} {values.get('role', '')}".split()}
-        within = any(self.tags[i] in ARTICLE for i in self.open)
+        within = any(self.n_open[t] for t in ARTICLE)
         # Ids of headings and sections are mostly link targets made from their titles, which can be about anything.
         own = plain(values.get("id", ""))
         if tag not in HEADINGS and (own in COMMENTS and not within or not (tag == "section" or "section" in names)):
             names.add(own)
-        named = bool(names & NOT_ARTICLE_NAMES)
+        parts = [{p.lower() for p in NAME_PART.findall(w)} for w in f"{values.get('class', '')} {values.get('role', '')}".split()]
+        named = bool(names & NOT_ARTICLE_NAMES) or any(
+            p & NOT_ARTICLE_NAMES and p <= NOT_ARTICLE_NAMES | BOX_WORDS for p in parts)
         if tag in ARTICLE:
             if named:
                 self.other.add(node)
@@ -180,6 +189,8 @@ class Page:
 
     def _end_open(self, kinds: str, containers: str) -> None:
         """Close the innermost open element of ``kinds`` unless one of ``containers`` lies between."""
+        if not any(self.n_open[kind] for kind in kinds.split()):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in kinds.split():
@@ -190,7 +201,7 @@ class Page:
                 return
 
     def _close(self, tag: str) -> None:
-        if tag in ("html", "body") or tag in VOID:
+        if tag in ("html", "body") or tag in VOID or not self.n_open[tag]:
             return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
@@ -201,6 +212,7 @@ class Page:
 
     def _pop(self, ended: bool = False) -> None:
         node = self.open.pop()
+        self.n_open[self.tags[node]] -= 1
         if not ended and self.tags[node] in EMBEDDED - FOREIGN:
             self.skipped[node] = False  # without an end tag, what follows it is the page's own text
         if self._breaks_line(node):

@@ -124,9 +124,13 @@ def _links_of_tile(shingle: int, similarity: tuple[int, int]):
         """Links that connect the similar documents of a tile of one block, or across its two blocks."""
         sketcher = Sketcher(shingle)
         tile = tile.sort_values(["doc_id", "text"])
+        sets = [sketcher.shingles(utf8(t)) for t in tile["text"]]
+        some = [len(s) > 0 for s in sets]  # a doc_id may have another row without words
+        tile, sets = tile[some], [s for s in sets if len(s)]
+        if tile.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
         across = bool((tile["low"] != tile["high"]).any())
-        sets = [sketcher.shingles(utf8(t)) for t in tile["text"]]
         sketches = np.stack([sketcher.registers(s) for s in sets])
         sizes = np.array([len(s) for s in sets])
         names, flat = np.unique(np.concatenate(sets), return_inverse=True)

@@ -115,10 +115,14 @@ def _links_of_tile(shingle: int, similarity: tuple[int, int], counts: np.ndarray
             tools.extend([ShingleSets(shingle), TokenOrders(counts), Bounds(similarity)])
         make_set, orders, bounds = tools
         tile = tile.sort_values(["doc_id", "text"])
+        sets = [make_set(utf8(t)) for t in tile["text"]]
+        some = [len(s) > 0 for s in sets]  # a doc_id may have another row without words
+        tile, sets = tile[some], [s for s in sets if len(s)]
+        if tile.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
         kin = np.unique(tile["kin"], return_inverse=True)[1]
         across = bool((tile["low"] != tile["high"]).any())
-        sets = [make_set(utf8(t)) for t in tile["text"]]
         sizes = np.array([len(s) for s in sets])
         names, flat = np.unique(np.concatenate(sets), return_inverse=True)
         starts = np.r_[0, np.cumsum(sizes)]

@@ -90,7 +90,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
     vectors are and no task holds more than two blocks.
     """
     ready = [df.select("vec_id", "vector", F.size("vector").alias("width")).where("vec_id is not null and vector is not null")
-             for df in (queries.dropDuplicates(["vec_id"]), candidates)]
+             for df in (queries, candidates)]
+    ready[0] = ready[0].dropDuplicates(["vec_id"])
     n_queries, n_candidates = (df.count() for df in ready)
     query_blocks, blocks = 1 + n_queries // BLOCK_QUERIES, 1 + n_candidates // BLOCK_VECTORS
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

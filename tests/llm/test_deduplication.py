@@ -159,3 +159,10 @@ def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 102), (101, 102), (7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert sorted(map(tuple, got)) == [(i, 0) for i in range(41)] + [(i, 100) for i in (100, 101, 102)]
+
+
+def test_a_repeated_id_without_text_does_not_disturb_its_group(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, ""), (2, text + " more", ""), (2, None, ""), (2, "  ", "")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).where("n_shingles > 0").collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 1)]

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -38,10 +39,26 @@ def test_language_on_held_out_texts(spark, sf001):
     assert [r.lang_pred for r in language.identify_language(odd, model).orderBy("doc_id").collect()][:3] == ["und"] * 3
 
 
+def test_language_of_an_empty_table(spark, tmp_path):
+    schema = "doc_id long, text string, lang string"
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "documents.parquet"))
+    assert language.document_languages(spark, str(tmp_path)).collect() == []
+    docs = spark.createDataFrame([(1, "some text", None)], schema)
+    assert [r.lang_pred for r in language.identify_language(docs, language.train_languages(docs)).collect()] == ["und"]
+
+
+def test_a_query_with_one_missing_vector_is_answered_by_the_other(spark):
+    rows = spark.createDataFrame([(50, None), (50, [1, 2]), (7, [3, 4])], "vec_id long, vector array<long>").coalesce(1)
+    assert [tuple(r) for r in top_inner_products(rows.where("vec_id = 50"), rows).collect()] == [(50, 1, 7, 11)]
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
     source = bpe.read_tokenizer()
     plain, tree = Tokenizer.from_str(source), bpe.TreeEncoder(source, piece=64)
+    # One after the other: what a word gave alone must not decide what it gives before a stop.
+    for text in ("BELGESİ", "BELGESİ,", "belgesi", "BELGESİ.", "Straße", "STRASSE, Straße."):
+        assert tree.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
     rng = random.Random(4)
     # Made-up texts: long stretches without white space, combining marks, special tokens, odd spaces.
     texts = ["", " ", "a" * 5000, "thequick" * 700, "".join(rng.choice("abcdeé'!  \n<|́") for _ in range(20000)),
@@ -138,6 +155,25 @@ def test_main_text_goes_on_after_embedded_elements(page, text):
     assert Page(f"<body><article>{page}</article>").text() == text
 
 
+@pytest.mark.parametrize("name", ["cookie-bar", "post-comments", "user-comments", "newsletter-box", "widget-area", "footer-links",
+                                  "advert-box", "siteFooter", "cookieBar"])
+def test_main_text_skips_boxes_named_in_several_words(name):
+    box = f"<div class='{name}'><p>A whole sentence that is not part of the article.</p></div>"
+    assert Page(f"<body>{box}<article>{ARTICLE}{box}</article>{box}").text() == TEXT
+
+
+def test_main_text_with_quotes_in_unquoted_values():
+    page = "<p>One <a title=it's>two</a> three</p><p>Don't</p><p class = \"a>b\" id='c>d'>Five</p>"
+    assert Page(f"<body><article>{page}</article>").text() == "One two three\nDon't\nFive"
+
+
+def test_main_text_of_many_open_elements():
+    for tag in ("<div>", "<div class=a>", "<b>", "<ul><li>", "<p><table><tr><td>"):
+        start = time.perf_counter()
+        assert Page("<body>" + tag * 50_000 + "deep").text() == "deep"
+        assert time.perf_counter() - start < 20
+
+
 def test_preference_pairs(spark):
     schema = "conv_id long, turn long, role string, text string, extra int"
     # Made-up chats: 1 parts at the third turn, 2 continues, 3 has one side only, 4 is the same on both.
