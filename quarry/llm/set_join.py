@@ -169,35 +169,40 @@ def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if keys.count() <= SENT_ROWS else keys, keys.columns, "left_semi")
 
 
-def _without_inner_groups(members: DataFrame) -> DataFrame:
-    """``members`` without groups whose documents all occur together in a larger group.
+def _merged(members: DataFrame) -> DataFrame:
+    """``members`` with groups that mostly hold documents of a larger group made part of it.
 
-    Looked for is the largest group of a group's first document, which holds
-    the others too if they all have a passage in common.
+    Copies of one text share many tokens, and each token's group lacks a few
+    of them.  Such groups are poured into the largest group of their first
+    document, if that one stays as it is, so that their pairs are compared
+    once and not once per token.  No pair of a group is lost.
     """
     sized = members.join(members.groupBy("group").agg(F.count("*").alias("n"), F.min("doc_id").alias("lead")), "group")
-    largest = sized.groupBy(F.col("doc_id").alias("lead")).agg(F.max(F.struct("n", "group")).alias("outer"))
-    inner = (sized.join(largest, "lead").where("outer.n > n")
-             .select("doc_id", F.col("group").alias("inner"), "n", F.col("outer.group").alias("group"))
-             .join(members.select("group", "doc_id"), ["group", "doc_id"])
-             .groupBy("inner", "n").agg(F.count("*").alias("found")).where("found = n")
-             .select(F.col("inner").alias("group")))
-    return members.join(inner, "group", "left_anti")
+    largest = sized.groupBy(F.col("doc_id").alias("lead")).agg(F.max(F.struct("n", "group"))["group"].alias("outer"))
+    goes_to = sized.select("group", "n", "lead").distinct().join(largest, "lead").select("group", "n", "outer")
+    stays = goes_to.where(F.col("group") == F.col("outer")).select("outer")
+    poured = (members.select("group", "doc_id").join(goes_to.where(F.col("group") != F.col("outer")).join(stays, "outer"), "group")
+              .join(members.select(F.col("group").alias("outer"), "doc_id"), ["outer", "doc_id"])
+              .groupBy("group", "outer", "n").agg(F.count("*").alias("found")).where(2 * F.col("found") >= F.col("n"))
+              .select("group", "outer"))
+    return (members.join(poured, "group", "left")
+            .select(F.coalesce("outer", "group").alias("group"), "doc_id", "kin", "n_shingles").distinct())
 
 
 def _compare(docs: DataFrame, members: DataFrame, find) -> DataFrame:
     """Links ``a, b`` within the groups ``members``: ``group, doc_id, kin, n_shingles``.
 
-    Documents of one ``kin`` are known to be connected.  Groups of the same
-    documents, or of some of another group's, are compared once.  A large
-    group is dealt into blocks, and each pair of blocks is a tile.
+    Documents of one ``kin`` are known to be connected.  Groups of the same or
+    mostly the same documents are compared as one.  A large group is dealt
+    into blocks, and each pair of blocks is a tile.
     """
     groups = (members.groupBy("group")
               .agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(doc_id))").alias("x"),
                    F.sum(F.expr("xxhash64(doc_id, 1)").cast("decimal(20, 0)")).alias("s"),
                    F.min("kin").alias("low"), F.max("kin").alias("high"))
               .where("low < high").groupBy("n", "x", "s").agg(F.min("group").alias("group")).select("group").checkpoint())
-    members = _without_inner_groups(_only(members, groups).checkpoint()).checkpoint()
+    members = _merged(_only(members, groups).checkpoint()).checkpoint()
+    members = _merged(members).checkpoint()
     blocks = members.groupBy("group").agg(
         F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n_shingles") / TILE_SHINGLES)).alias("blocks"))
     placed = (members.join(blocks, "group")
