@@ -3,6 +3,10 @@
 Every stage takes ``(spark, docs, tables_root)`` and returns the documents it
 keeps, with the columns it was given; the last one adds the token ids and a
 digest of the text that they decode to.
+
+Null and empty texts pass the quality ranking only if it accepts them, and the
+later stages leave them as they are.  Repeated rows are judged alike and stay
+or go together; an empty table stays empty.
 """
 
 from __future__ import annotations
