@@ -46,7 +46,7 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-DUCK_TO_SPARK = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string",
+DUCK_TO_SPARK = {"TIMESTAMP": "timestamp_ntz", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string",
                  "BOOLEAN": "boolean", "FLOAT": "float", "DOUBLE[]": "array<double>",
                  "INTEGER[]": "array<int>", "VARCHAR[]": "array<string>", "FLOAT[]": "array<float>"}
 
