@@ -9,15 +9,14 @@ rules filed under them, and only those are tried as regular expressions.
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import DEFAULT_BROADCAST_BYTES, bounded_broadcast
 from quarry.sources.tables import table_path
 
-MAX_RULES = 1_000_000
 WORD = "[A-Za-z0-9]+"
 
 
@@ -43,16 +42,22 @@ PATTERN_RULES = [UrlRule(p, "block") for p in (
     "^torrent^", "^warez^")]
 
 
-def to_regex(pattern: str) -> str:
+RULE_SCHEMA = "pattern string, verdict string, priority int, name string"
+
+
+def to_regex(pattern: Column) -> Column:
     """The regular expression for a rule's pattern, over the host and path of a URL."""
-    text = re.escape(pattern.removeprefix("||")).replace(r"\*", ".*").replace(r"\^", r"(?:^|[^A-Za-z0-9_%]|$)")
-    return (r"^(?:[^/]*\.)?" if pattern.startswith("||") else "") + text
+    anchored = pattern.startswith("||")
+    text = F.regexp_replace(F.when(anchored, F.substr(pattern, F.lit(3))).otherwise(pattern),
+                            r"([\x00-\x7F&&[^A-Za-z0-9*^]])", r"\\$1")
+    text = F.replace(F.replace(text, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit("(?:^|[^A-Za-z0-9_%]|$)"))
+    return F.concat(F.when(anchored, F.lit(r"^(?:[^/]*\.)?")).otherwise(F.lit("")), text)
 
 
-def literal_words(pattern: str) -> list[str]:
+def literal_words(pattern: Column) -> Column:
     """The whole words that every fitting URL contains; words at an open end or a ``*`` may go on."""
-    text = pattern if pattern.startswith("||") else "*" + pattern
-    return [m[1] for m in re.finditer(r"(?<![A-Za-z0-9*])([A-Za-z0-9]+)(?=[^A-Za-z0-9*])", text)]
+    text = F.when(pattern.startswith("||"), pattern).otherwise(F.concat(F.lit("*"), pattern))
+    return F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9*])([A-Za-z0-9]+)(?=[^A-Za-z0-9*])"), 1)
 
 
 def url_host(url: Column | str) -> Column:
@@ -72,40 +77,52 @@ def _words(address: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(address, F.lit(f"({WORD})"), 1)))
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow", url: str = "url") -> DataFrame:
+def file_rules(rules: DataFrame, addresses: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Each rule as ``word, regex, priority, length, name, verdict``, under its literal word that is rarest in ``addresses``.
+
+    Rules without such a word are filed under the empty one.
+    """
+    called = F.coalesce("name", "pattern")
+    ready = (rules.where("pattern is not null")
+             .select(F.explode_outer(literal_words(F.col("pattern"))).alias("word"),
+                     F.struct(to_regex(F.col("pattern")).alias("regex"), F.coalesce("priority", F.lit(0)).alias("priority"),
+                              F.length(called).alias("length"), called.alias("name"), "verdict").alias("rule"))
+             .withColumn("word", F.coalesce("word", F.lit(""))))
+    counts = (addresses.select(F.explode(_words(F.col("address"))).alias("word"))
+              .join(bounded_broadcast(ready.select("word").distinct(), max_broadcast_bytes), "word", "left_semi")
+              .groupBy("word").count())
+    return (ready.join(counts, "word", "left")
+            .groupBy("rule").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word"))["word"].alias("word"))
+            .select("word", "rule.*"))
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame | list[UrlRule], default: str = "allow", url: str = "url",
+               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """The rows of ``pages`` with ``host``, ``path``, ``rule``, ``rule_priority`` and ``verdict``.
 
-    The rule is the fitting one of the highest priority, then the longest, then
+    ``rules`` is a list, or a table with the columns of ``RULE_SCHEMA``.  The
+    rule is the fitting one of the highest priority, then the longest, then
     the first in the alphabet; ``rule`` is its name or pattern.  Where none
     fits, ``rule`` is null and ``verdict`` is ``default``.  A null URL, or one
     without ``://``, has an empty host and path.  Input columns named like a
     result give way to it.
 
-    The rules go to every task, so at most ``MAX_RULES`` are taken.
+    Any number of rules may be given: their index goes to every task if it
+    takes at most ``max_broadcast_bytes``, and is joined by a shuffle beyond.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} rules are more than every task can hold ({MAX_RULES})")
-    spark = pages.sparkSession
+    if isinstance(rules, list):
+        rules = pages.sparkSession.createDataFrame([astuple(r) for r in rules], RULE_SCHEMA)
     results = ["host", "path", "rule", "rule_priority", "verdict"]
     kept = [c for c in pages.columns if c not in results]
     rows = (pages.select(F.struct(*kept).alias("page"), url_host(url).alias("host"), url_path(url).alias("path"))
             .withColumn("address", F.concat("host", "path")))
-
-    # How many URLs hold each word that occurs in a rule: at most one count per word of the rules.
-    wanted = {i: literal_words(r.pattern) for i, r in enumerate(rules)}
-    words = spark.createDataFrame([(w,) for w in sorted({w for ws in wanted.values() for w in ws} | {""})], "word string")
-    counts = dict(rows.select(F.explode(_words(F.col("address"))).alias("word"))
-                  .join(F.broadcast(words), "word").groupBy("word").count().collect())
-    index = spark.createDataFrame(
-        [(min(wanted[i], key=lambda w: (counts.get(w, 0), w), default=""), to_regex(r.pattern), r.priority,
-          len(r.name or r.pattern), r.name or r.pattern, r.verdict) for i, r in enumerate(rules)],
-        "word string, regex string, priority int, length int, name string, verdict string")
+    index = bounded_broadcast(file_rules(rules, rows, max_broadcast_bytes), max_broadcast_bytes)
 
     fits = F.expr("address rlike regex")
     best = F.struct((-F.col("priority")).alias("a"), (-F.col("length")).alias("b"), "name", "verdict")
     tried = (rows.withColumn("row", F.monotonically_increasing_id())
              .withColumn("word", F.explode(_words(F.col("address"))))
-             .join(F.broadcast(index), "word", "left")
+             .join(index, "word", "left")
              .groupBy("row").agg(F.first("page").alias("page"), F.first("host").alias("host"), F.first("path").alias("path"),
                                  F.min(F.when(fits, best)).alias("best")))
     return tried.select("page.*", "host", "path", F.col("best.name").alias("rule"), (-F.col("best.a")).alias("rule_priority"),

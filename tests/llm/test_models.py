@@ -12,7 +12,7 @@ from quarry.llm import bpe, language, quality
 from quarry.llm.main_text import Page, extract_main_text
 from quarry.llm.preferences import format_preferences
 from quarry.llm.topk import top_inner_products, whole_numbers
-from quarry.llm.url_rules import HOST_RULES, UrlRule, host_rule, judge_urls
+from quarry.llm.url_rules import HOST_RULES, RULE_SCHEMA, UrlRule, host_rule, judge_urls
 
 
 def test_quality_on_held_out_labels(spark, sf001):
@@ -104,6 +104,50 @@ def test_url_rules(spark, url, host, path, rule, verdict):
     assert [tuple(r) for r in rows] == [(1, url, "kept", host, path, rule, 1 if rule and "/" in rule else 0 if rule else None, verdict)] * 2
 
 
+def _fits(pattern: str, address: str) -> bool:
+    """Whether a rule fits, by trying all ways to lay its characters over the address."""
+    def rest(i: int, j: int) -> bool:
+        if i == len(pattern):
+            return True
+        if pattern[i] == "*":
+            return any(rest(i + 1, k) for k in range(j, len(address) + 1))
+        here = address[j:j + 1]
+        if pattern[i] == "^":
+            return (j in (0, len(address)) and rest(i + 1, j)
+                    or bool(here) and not (here.isascii() and here.isalnum() or here in "_%") and rest(i + 1, j + 1))
+        return here == pattern[i] and rest(i + 1, j + 1)
+
+    if not pattern.startswith("||"):
+        return any(rest(0, j) for j in range(len(address) + 1))
+    host = address.split("/")[0]
+    return any(rest(2, j) for j in range(len(host) + 1) if j == 0 or host[j - 1] == ".")
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 20, 0])
+def test_url_rules_equal_trying_all(spark, max_bytes):
+    rng = random.Random(3)
+    some = lambda parts, n: "".join(rng.choice(parts) for _ in range(rng.randint(1, n)))
+    urls = ["http://" + some(["a", "bc", ".", "-", "x1"], 5) + some(["/", "a", "bc", "_", "%", "+(", "ü", "x1", "."], 7)
+            for _ in range(300)] + [None, "", "http://"]
+    rules = [UrlRule(rng.choice(["||", "", ""]) + some(["a", "bc", "x1", "^", "*", "/", ".", "+(", "ü"], 4),
+                     rng.choice(["allow", "block"]), rng.randint(0, 1)) for _ in range(150)]
+    rules = list({r.pattern: r for r in rules}.values())
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = judge_urls(pages, spark.createDataFrame([(r.pattern, r.verdict, r.priority, None) for r in rules], RULE_SCHEMA),
+                      "none", max_broadcast_bytes=max_bytes).collect()
+    assert len(rows) == len(urls)
+    for row in rows:
+        best = min((r for r in rules if _fits(r.pattern, row.host + row.path)),
+                   key=lambda r: (-r.priority, -len(r.pattern), r.pattern), default=UrlRule(None, "none"))
+        assert (row.rule, row.verdict) == (best.pattern, best.verdict), row
+
+
+def test_url_rules_of_empty_tables(spark):
+    pages = spark.createDataFrame([(1, "http://x.net/")], "page_id long, url string")
+    assert judge_urls(pages.limit(0), HOST_RULES).collect() == []
+    assert [r.verdict for r in judge_urls(pages, []).collect()] == ["allow"]
+
+
 ARTICLE = "<h1>A title</h1><p>First   part of <b>the</b> story,<br>with some length &amp; weight.<p>Short.<p>Last part, which is longer again."
 TEXT = "A title\nFirst part of the story, with some length & weight.\nShort.\nLast part, which is longer again."
 
