@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.quality import held_out
@@ -123,10 +123,12 @@ def fit_languages(counts: list[tuple[np.ndarray, np.ndarray]], languages: list[s
 
 
 def train_languages(docs: DataFrame, sample: int = SAMPLE, buckets: int = BUCKETS) -> LanguageModel:
-    """Fit on at most ``sample`` rows with a text and a ``lang``, chosen by a hash of ``doc_id``.
+    """Fit on at most ``sample`` rows with a text and a ``lang``, chosen by a hash of their ``doc_id`` and text.
 
-    Whole texts are counted in the tasks; the driver gets at most ``buckets``
-    counts per row.  Without any labelled row the model knows no language.
+    All languages give equally many rows, as far as they have them, so a rare
+    one is learnt too.  Rows that repeat are taken once.  Whole texts are
+    counted in the tasks; the driver gets at most ``buckets`` counts per row.
+    Without any labelled row the model knows no language.
     """
     def make():
         count = SubwordCounter(buckets)
@@ -137,13 +139,16 @@ def train_languages(docs: DataFrame, sample: int = SAMPLE, buckets: int = BUCKET
             return at, counts[at]
         return sparse
 
-    labelled = docs.where("lang is not null and text is not null and doc_id is not null")
-    chosen = labelled.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = with_results(labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id"), make,
-                        "at array<int>, n array<long>", keep=["doc_id", "lang"]).toPandas()
+    labelled = (docs.where("lang is not null and text is not null and doc_id is not null")
+                .select("lang", "text", F.xxhash64("doc_id", "text").alias("key")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = (labelled.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= sample)
+              .orderBy("place", "lang").limit(sample).select("lang", "key"))
+    rows = with_results(labelled.join(F.broadcast(chosen), ["lang", "key"]).dropDuplicates(["lang", "key"]), make,
+                        "at array<int>, n array<long>", keep=["key", "lang"]).toPandas()
     if rows.empty:
         return LanguageModel([], np.zeros((buckets, 0), np.float32), np.zeros(0), 1.0, 0.0)
-    rows = rows.sort_values(["doc_id", "lang"])
+    rows = rows.sort_values(["key", "lang"])
     return fit_languages(list(zip(rows["at"], rows["n"])), rows["lang"].tolist(), buckets)
 
 

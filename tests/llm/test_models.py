@@ -47,6 +47,17 @@ def test_language_of_an_empty_table(spark, tmp_path):
     assert [r.lang_pred for r in language.identify_language(docs, language.train_languages(docs)).collect()] == ["und"]
 
 
+def test_a_rare_language_is_learnt_from_a_small_sample(spark):
+    rng = random.Random(4)
+    text = lambda words: " ".join(rng.choice(words) for _ in range(30))
+    common, rare = ["the", "house", "stands", "there", "where", "this"], ["żółć", "gęś", "jaźń", "łąka", "świt"]
+    rows = [(i, text(rare if i % 100 == 0 else common), "pl" if i % 100 == 0 else "en") for i in range(3000)]
+    docs = spark.createDataFrame(rows + rows[:50] * 20, "doc_id long, text string, lang string")
+    model = language.train_languages(docs, sample=60)
+    found = language.identify_language(docs.where("doc_id % 10 = 0"), model, reject=False).collect()
+    assert all(r.lang == r.lang_pred for r in found)
+
+
 def test_a_query_with_one_missing_vector_is_answered_by_the_other(spark):
     rows = spark.createDataFrame([(50, None), (50, [1, 2]), (7, [3, 4])], "vec_id long, vector array<long>").coalesce(1)
     assert [tuple(r) for r in top_inner_products(rows.where("vec_id = 50"), rows).collect()] == [(50, 1, 7, 11)]
