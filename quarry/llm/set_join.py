@@ -40,6 +40,7 @@ FILTERS = 3  # orders under which a pair must share prefix tokens before its set
 SPARE = 15  # prefixes are longer than needed by one token in so many, and must share as many tokens more
 SENT_ROWS = 2_000_000  # keys up to this number are sent to the tasks instead of being joined by a shuffle
 TABLE_BITS = 16
+COUNTED_AT_ONCE = 1 << 20  # tokens
 TILE_DOCS = 1024
 TILE_SHINGLES = 2_000_000
 
@@ -57,20 +58,25 @@ class ShingleSets:
 
 
 class TokenOrders:
-    """Several total orders of all tokens, given how many tokens fall into each cell of a table."""
+    """Several total orders of all tokens, given how many tokens fall into each cell of a table.
+
+    Tokens are evenly spread hashes, so their upper bits choose the cell, and
+    multiplying by an odd number of the order's own scatters them anew.
+    """
 
     def __init__(self, counts: np.ndarray):
         usual = max(1.0, float(np.median(counts)))
-        self.step = np.clip(np.round(8 * np.log2(np.maximum(counts, 1) / usual)), 0, 255).astype(np.uint64)
+        self.step = np.clip(np.round(8 * np.log2(np.maximum(counts, 1) / usual)), 0, 255).astype(np.uint64) << np.uint64(56)
+        self.factors = mix(np.arange(1, ORDERS + 1, dtype=np.uint64)) | np.uint64(1)
 
     @staticmethod
     def cells(tokens: np.ndarray) -> np.ndarray:
-        return (mix(tokens) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        return (tokens >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
-    def keys(self, tokens: np.ndarray, order: int) -> np.ndarray:
-        """Numbers that sort the tokens: by step of frequency, then by a hash of the order's own."""
-        scattered = mix(tokens ^ mix(np.uint64([order + 1]))) >> np.uint64(8)
-        return self.step[self.cells(tokens)] << np.uint64(56) | scattered
+    def keys(self, tokens: np.ndarray, orders: int) -> list[np.ndarray]:
+        """For each of the first ``orders`` orders, numbers that sort the tokens: by step of frequency, then scattered."""
+        step = self.step[self.cells(tokens)]
+        return [step | tokens * factor >> np.uint64(8) for factor in self.factors[:orders]]
 
 
 class Bounds:
@@ -98,8 +104,9 @@ def _signer(shingle: int, similarity: tuple[int, int], counts: np.ndarray):
             found = sets(text)
             if not len(found):
                 return 0, None, None, None
-            first = np.sort(orders.keys(found, 0))[:int(bounds.prefix(len(found)))]
-            heads = np.array([first[0], *(orders.keys(found, k).min() for k in range(1, ORDERS))])
+            keys = orders.keys(found, ORDERS)
+            heads = np.array([k.min() for k in keys])
+            first = np.sort(keys[0])[:int(bounds.prefix(len(found)))]
             return (len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
                     heads.view(np.int64), first.view(np.int64))
         return sign
@@ -129,9 +136,8 @@ def _links_of_tile(shingle: int, similarity: tuple[int, int], counts: np.ndarray
         lengths, shared = bounds.prefix(sizes), bounds.shared(sizes)
         prefix_starts = np.r_[0, np.cumsum(lengths)]
         prefixes = []
-        for k in range(FILTERS):
-            key = orders.keys(names, k)
-            own = [flat[a:b] for a, b in zip(starts, starts[1:])]
+        own = [flat[a:b] for a, b in zip(starts, starts[1:])]
+        for key in orders.keys(names, FILTERS):
             prefixes.append(np.concatenate([o[np.argsort(key[o])[:n]] for o, n in zip(own, lengths)]))
         marked = np.zeros(len(names), np.int64)
 
@@ -232,7 +238,18 @@ def similar_document_groups(docs: DataFrame, shingle: int = SHINGLE,
 
     def count_cells():
         sets = ShingleSets(shingle)
-        return lambda texts: (TokenOrders.cells(sets(t)) for t in texts)
+
+        def cells(texts: list[bytes]):
+            found, size = [], 0
+            for text in texts:
+                found.append(TokenOrders.cells(sets(text)))
+                size += len(found[-1])
+                if size >= COUNTED_AT_ONCE:
+                    yield np.concatenate(found)
+                    found, size = [], 0
+            if found:
+                yield np.concatenate(found)
+        return cells
 
     counts = total_counts(docs, count_cells, 1 << TABLE_BITS)
     find = _links_of_tile(shingle, similarity, counts)
