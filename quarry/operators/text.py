@@ -8,6 +8,8 @@ regrouping all run in one stage without a further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,11 +129,11 @@ def build_vocabulary(terms_long: DataFrame, size: int = 20000) -> DataFrame:
     return top.select((F.row_number().over(w) - 1).cast("int").alias("term_id"), "term", "n")
 
 
-def term_frequencies(terms_long: DataFrame, vocab: DataFrame, key: str = "offset") -> DataFrame:
-    """Raw counts of vocabulary terms per document (the vocabulary is broadcast)."""
+def term_frequencies(terms_long: DataFrame, vocab: DataFrame, keys: Sequence[str] = ("offset",)) -> DataFrame:
+    """Raw counts of vocabulary terms per document, which ``keys`` name (the vocabulary is broadcast)."""
     v = F.broadcast(vocab.select("term_id", "term"))
     return (terms_long.join(v, "term", "inner")
-            .groupBy(key, "term_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+            .groupBy(*keys, "term_id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def inverse_document_frequency(tf: DataFrame, vocab: DataFrame, n_docs: DataFrame) -> DataFrame:
@@ -144,10 +146,10 @@ def inverse_document_frequency(tf: DataFrame, vocab: DataFrame, n_docs: DataFram
                     F.log((F.col("N") + 1) / (F.col("df") + 1)).alias("idf")))
 
 
-def tfidf(tf: DataFrame, idf: DataFrame, key: str = "offset") -> DataFrame:
-    """``key, term_id, term, weight = tf * idf``, unnormalised (idf is vocabulary-sized)."""
+def tfidf(tf: DataFrame, idf: DataFrame, keys: Sequence[str] = ("offset",)) -> DataFrame:
+    """``keys, term_id, term, weight = tf * idf``, unnormalised (idf is vocabulary-sized)."""
     return (tf.join(F.broadcast(idf.select("term_id", "idf")), "term_id")
-            .select(key, "term_id", "term", (F.col("tf") * F.col("idf")).alias("weight")))
+            .select(*keys, "term_id", "term", (F.col("tf") * F.col("idf")).alias("weight")))
 
 
 def sparse_rows(weights: DataFrame, docs: DataFrame, size: DataFrame, key: str = "offset") -> DataFrame:

@@ -89,7 +89,7 @@ class WikiCorpus:
 
     @cached_property
     def terms_long(self) -> DataFrame:
-        return self.documents.select(KEY, F.explode("terms").alias("term"))
+        return self.documents.select(KEY, "title", F.explode("terms").alias("term"))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -97,7 +97,7 @@ class WikiCorpus:
 
     @cached_property
     def tf(self) -> DataFrame:
-        return T.term_frequencies(self.terms_long, self.vocabulary, KEY)
+        return T.term_frequencies(self.terms_long, self.vocabulary, [KEY, "title"])
 
     @cached_property
     def idf(self) -> DataFrame:
@@ -106,7 +106,7 @@ class WikiCorpus:
 
     @cached_property
     def weights(self) -> DataFrame:
-        return T.tfidf(self.tf, self.idf, KEY)
+        return T.tfidf(self.tf, self.idf, [KEY])
 
     def release(self) -> None:
         """Unpersist the cached stages that have been built."""
@@ -262,12 +262,10 @@ def wiki_tfidf_job(spark: SparkSession, root: str, vocab_size: int = VOCAB_SIZE,
               read_back=False)
     out.write("vocabulary", corpus.vocabulary, read_back=False)
     idf = out.write("idf", corpus.idf)
-    weights = out.write("weights", T.tfidf(corpus.tf, idf, KEY))
+    weights = out.write("weights", T.tfidf(corpus.tf, idf, [KEY, "title"]))
     out.write("sparse_vectors", corpus.sparse_vectors(weights), read_back=False)
-    out.write("titles", docs.select(KEY, "title"), read_back=False)
-    result = weights.join(out.read("titles"), KEY).select(KEY, "title", "term", "weight")
     corpus.release()
-    return result
+    return weights.select(KEY, "title", "term", "weight")
 
 
 def wiki_concepts_job(spark: SparkSession, root: str, k: int = 25, n_terms: int = 10, vocab_size: int = VOCAB_SIZE,
