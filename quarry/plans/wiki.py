@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import concepts as C
+from quarry.operators import links as L
 from quarry.operators import text as T
 from quarry.operators.tables import top_k
 from quarry.plans.outputs import RunOutputs
@@ -303,4 +304,22 @@ def wiki_concepts_job(spark: SparkSession, root: str, k: int = 25, n_terms: int
             .select("concept", "singular_value", "rank", "term", "weight"))
 
 
+def wiki_page_rank_job(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Each article with the number of articles that link to it and its share of a long walk along the links.
+
+    Links to redirects count for the article that these lead to.  Writes
+    ``rejected_records``, ``titles`` (the last page of each title with the
+    titles it links to), ``links`` and ``ranks``.
+    """
+    out = outputs or RunOutputs(spark, "wiki_page_rank_job")
+    records = read_table(spark, root, "page_xml")
+    out.write("rejected_records", W.rejected_page_records(records), read_back=False)
+    latest = out.write("titles", L.latest_titles(W.extract_wiki_pages(records)))
+    articles = latest.where("redirect_title is null").select(F.col(KEY).alias("node"), "title")
+    links = out.write("links", L.article_links(latest))
+    received = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("n_links"))
+    return out.write("ranks", articles.join(L.page_rank(articles, links), "node").join(received, "node", "left")
+                     .select("title", F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"), "page_rank"))
+
+
 READ_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words"
