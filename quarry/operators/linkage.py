@@ -1,9 +1,13 @@
-"""Scoring record pairs and tabulating score thresholds against match status."""
+"""Scoring record pairs, by a plain sum or a learned model, and tabulating score thresholds against match status."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +51,24 @@ def threshold_crosstab(scored: DataFrame, thresholds: Sequence[float] = THRESHOL
     return (flagged.groupBy("threshold", "above")
             .agg(F.sum(F.when(F.col("is_match"), F.col("n"))).cast("bigint").alias("n_true"),
                  F.sum(F.when(~F.col("is_match"), F.col("n"))).cast("bigint").alias("n_false")))
+
+
+def fit_match_model(pairs: DataFrame, fields: Sequence[str], reg: float = 1e-6, max_iter: int = 100) -> PipelineModel:
+    """Logistic regression of ``is_match`` on the comparison ``fields``.
+
+    A missing comparison counts as 0 and has a weight of its own, so rows
+    with nulls take part.  The fitted pipeline holds all steps and can be
+    saved and loaded as it is.
+    """
+    known = [f"double(coalesce({f}, 0)) AS known_{f}" for f in fields]
+    missing = [f"double({f} IS NULL) AS missing_{f}" for f in fields]
+    inputs = [f"{kind}_{f}" for kind in ("known", "missing") for f in fields]
+    steps = [SQLTransformer(statement=f"SELECT *, {', '.join(known + missing)} FROM __THIS__"),
+             VectorAssembler(inputCols=inputs, outputCol="comparisons"),
+             LogisticRegression(featuresCol="comparisons", labelCol="label", regParam=reg, maxIter=max_iter, family="binomial")]
+    return Pipeline(stages=steps).fit(pairs.withColumn("label", F.col("is_match").cast("double")))
+
+
+def match_probability(model: PipelineModel, pairs: DataFrame, name: str = "learned") -> DataFrame:
+    """Add the match probability of a model from :func:`fit_match_model` as ``name``."""
+    return model.transform(pairs).select(*pairs.columns, F.get(vector_to_array("probability"), F.lit(1)).alias(name))

@@ -9,16 +9,19 @@ their true match status.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.components import connected_components
-from quarry.operators.linkage import (THRESHOLDS, flag_threshold, match_score,
+from quarry.operators.linkage import (THRESHOLDS, fit_match_model, flag_threshold, match_probability, match_score,
                                       score_distribution, threshold_crosstab)
 from quarry.operators.profile import column_summary, ranked_counts, row_count, summary_long
+from quarry.operators.split import split_sides
 from quarry.operators.tables import head_rows
+from quarry.operators.thresholds import best_thresholds, threshold_quality
 from quarry.plans.outputs import RunOutputs
-from quarry.sources.pairs import (NUMERIC_FIELDS, accepted_pairs, bind_pair_fields, pair_file_headers,
+from quarry.sources.pairs import (FLAG_FIELDS, NAME_FIELDS, NUMERIC_FIELDS, accepted_pairs, bind_pair_fields, pair_file_headers,
                                   parse_pair_lines, read_pair_blocks as parse_blocks, read_pair_files,
                                   rejected_pairs)
 from quarry.sources.tables import read_table
@@ -149,6 +152,34 @@ def linked_records_job(spark: SparkSession, root: str, threshold: float = 4.0,
     return out.write("entities", link_records(scored, threshold))
 
 
+def learned_linkage_job(spark: SparkSession, root: str, held_out: float = 0.1, seed: int = 42,
+                        outputs: RunOutputs | None = None) -> DataFrame:
+    """Precision, recall and F1 on held-out pairs of the plain sum score and of a model learned from labelled pairs.
+
+    Rows of the same two records are on one side.  Each score's threshold is
+    the one with the best F1 on the train side; without train rows it and the
+    learned score are null, and no model is saved.  Writes ``rejected_lines``,
+    ``model``, ``scores`` (each pair's side and both scores) and ``report``.
+    """
+    out = outputs or RunOutputs(spark, "learned_linkage_job")
+    parsed = parse_pair_lines(read_table(spark, root, "pair_lines"))
+    pairs = out.write_accepted("pairs", parsed, accepted_pairs(parsed), rejected_pairs(parsed))
+    records = F.concat_ws(":", F.least("id_1", "id_2"), F.greatest("id_1", "id_2"))
+    sided = split_sides(match_score(pairs, name="sum").withColumn("records", records), "records", (1 - held_out, held_out), seed=seed)
+    train = out.hold(sided.where("side = 'train'"))
+    if train.isEmpty():
+        scored = sided.withColumn("learned", F.lit(None).cast("double"))
+    else:
+        fit_match_model(train, NAME_FIELDS + FLAG_FIELDS).write().overwrite().save(out.path("model"))
+        scored = match_probability(PipelineModel.load(out.path("model")), sided)
+    scores = out.write("scores", scored.select("line_no", "id_1", "id_2", "side", "sum", "learned", "is_match"))
+    out.release()
+    by_name = scores.unpivot(["side", "is_match"], ["sum", "learned"], "name", "score")
+    names = spark.createDataFrame([("sum",), ("learned",)], "name string")
+    thresholds = out.write("thresholds", names.join(best_thresholds(by_name.where("side = 'train'")), "name", "left"))
+    return out.write("report", threshold_quality(by_name.where("side = 'test'"), thresholds).withColumnRenamed("name", "score"))
+
+
 def _write_report(out: RunOutputs, pairs: DataFrame, thresholds) -> DataFrame:
     """Write the profile, score distribution and crosstab of typed pairs; returns the crosstab."""
     out.write("row_count", row_count(pairs), read_back=False)
