@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as R
+from quarry.operators.foldin import best_items, fold_in_users
 from quarry.operators.profile import column_ranges
 from quarry.operators.split import split_sides
 from quarry.plans.outputs import RunOutputs
@@ -338,6 +339,34 @@ def recommender_holdout_job(spark: SparkSession, root: str, n: int = 5, held_out
     return result
 
 
+def new_listener_recommendations_job(spark: SparkSession, root: str, n: int = 5, new: float = 0.1, seed: int = 42,
+                                     outputs: RunOutputs | None = None) -> DataFrame:
+    """Top ``n`` artists for listeners who are not in the fit, from the saved artist factors and their own plays.
+
+    A share ``new`` of the listeners stands in for those who join later: the
+    factors are fitted on the others only.  New listeners who played no artist
+    that the factors know get no rows.  Writes ``split``, ``item_factors``,
+    ``new_user_factors`` and ``recommendations``.
+    """
+    out = outputs or RunOutputs(spark, "new_listener_recommendations_job")
+    plays = out.write("canonical_plays", _canonical(spark, root).select("user_id", "artist_id", "n_plays"))
+    split = out.write("split", split_sides(plays.select("user_id").distinct(), "user_id", (1 - new, new), ("known", "new"), seed))
+    sided = split_sides(plays, "user_id", (1 - new, new), ("known", "new"), seed)
+    known = sided.where("side = 'known'").select("user_id", "artist_id", "n_plays")
+    if known.isEmpty():
+        items = out.write("item_factors", spark.createDataFrame([], "artist_id int, features array<float>"))
+    else:
+        parts = default_parallelism(spark)
+        known = out.hold(known if known.rdd.getNumPartitions() >= parts else known.repartition(parts))
+        model = R.fit_implicit_als(known, num_blocks=als_blocks(known), **ALS_PARAMS)
+        items = out.write("item_factors", R.item_factors(model))
+    totals = R.play_totals(sided.where("side = 'new'"))
+    users = out.write("new_user_factors", fold_in_users(totals, items, ALS_PARAMS["rank"], ALS_PARAMS["reg"], ALS_PARAMS["alpha"]))
+    result = out.write("recommendations", best_items(users, items, n))
+    out.release()
+    return result
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) over the raw line tables.
 
