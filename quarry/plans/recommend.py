@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import recommend as R
 from quarry.operators.foldin import best_items, fold_in_users
+from quarry.operators.names import PER_EDIT, first_namesakes
+from quarry.operators.numbering import numbered
 from quarry.operators.profile import column_ranges
 from quarry.operators.split import split_sides
 from quarry.plans.outputs import RunOutputs
@@ -367,6 +369,29 @@ def new_listener_recommendations_job(spark: SparkSession, root: str, n: int = 5,
     return result
 
 
+def artist_alias_suggestions_job(spark: SparkSession, root: str, per_edit: int = PER_EDIT,
+                                 outputs: RunOutputs | None = None) -> DataFrame:
+    """Artists whose name nearly equals that of a more played one, with that artist as suggested canonical id.
+
+    Names are compared in lower case and may differ in one of ``per_edit``
+    characters.  Artists that are aliases already take no part.  Writes
+    ``suggestions`` and ``alias_lines``, the same as lines for the alias list.
+    """
+    out = outputs or RunOutputs(spark, "artist_alias_suggestions_job")
+    aliases = _aliases(spark, root).select(F.col("variant_id").alias("artist_id"))
+    names = (_catalog(spark, root).where("name != ''").select("artist_id", F.lower("name").alias("name")).distinct()
+             .join(aliases, "artist_id", "left_anti"))
+    plays = artist_listener_counts(spark, root).select("artist_id", "total_plays")
+    named = out.write("names", names.join(plays, "artist_id", "left").select(
+        F.col("artist_id").alias("id"), "name",
+        F.struct((-F.coalesce("total_plays", F.lit(0))).alias("fewer_plays"), "artist_id").alias("place")))
+    found = out.write("suggestions", first_namesakes(named, per_edit).select(
+        F.col("id").alias("artist_id"), F.col("first_id").alias("suggested_id"), "distance"))
+    lines = found.select("artist_id", F.concat_ws("\t", "artist_id", "suggested_id").alias("line"))
+    out.write("alias_lines", numbered(lines, [F.col("artist_id")], "line_no").select("line_no", "line"), read_back=False)
+    return found
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) over the raw line tables.
 
