@@ -8,6 +8,10 @@ remaining bits are stored in full beside the count, so nothing is lost and the
 phrase can be read back.  Every task builds sorted filters of its texts, and
 filters with the same quotient are merged across tasks.  The permutation
 spreads even the most common phrases evenly over the filters.
+
+A phrase is never more frequent than any pair of neighbours in it.  So pairs
+are counted first, and longer phrases only where all their pairs are frequent;
+the rare ones, by far the most, are neither stored nor sent.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from quarry.sources.tables import table_path
 MIN_COUNT = 30
 TOP = 2000
 COVERED = (80, 100)  # a phrase goes if a longer one around it has at least this share of its count
-VOCABULARY_BYTES = 64 << 20  # numbered words up to this size are sent to the tasks
+VOCABULARY_BYTES = 256 << 20  # numbered words up to this size are sent to the tasks
+MARK_BITS = 1 << 28  # at most so many bits mark the frequent pairs; with fewer, more rare phrases are counted in vain
 CHUNK_WORDS = 1 << 21
 FILTER_WORDS = 1 << 20  # words of the corpus per filter
 
@@ -37,24 +42,35 @@ NORMAL = LOWER.translate(bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10))
 
 
 class PhraseFilter:
-    """Packs up to four word numbers of ``bits`` bits and splits them into a quotient and a remainder."""
+    """Packs up to four (or ``longest`` = 2) word numbers of ``bits`` bits and splits them into a quotient and a remainder."""
 
-    def __init__(self, bits: int, quotient_bits: int):
+    def __init__(self, bits: int, quotient_bits: int, longest: int = 4):
         if not 1 <= bits <= 31:
             raise ValueError("word numbers must have 1 to 31 bits")
-        self.bits, self.half = np.uint64(bits), np.uint64(2 * bits)
-        self.mask = np.uint64((1 << 2 * bits) - 1)
-        self.low = np.uint64(2 * bits - min(quotient_bits, 2 * bits))
+        half = longest // 2 * bits
+        self.longest, self.bits, self.half = longest, np.uint64(bits), np.uint64(half)
+        self.mask = np.uint64((1 << half) - 1)
+        self.low = np.uint64(half - min(quotient_bits, half))
         self.width = (int(self.half) + int(self.low) + 7) // 8
 
-    def phrases(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Both halves of every phrase in a sequence of word numbers, in which 0 separates."""
+    def phrases(self, ids: np.ndarray, marks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Both halves of every phrase in a sequence of word numbers, in which 0 separates.
+
+        With ``marks``, only phrases of three and more words whose pairs are all marked.
+        """
         ids = ids.astype(np.uint64)
         good = ids > 0
         pair = ids[:-1] << self.bits | ids[1:]
         two = good[:-1] & good[1:]
-        three = two[:-1] & good[2:]
-        four = three[:-1] & good[3:]
+        if self.longest == 2:
+            return ids[:-1][two], ids[1:][two]
+        if marks is not None:
+            place = _mark_places(pair, 8 * len(marks))
+            two &= (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        three = two[:-1] & two[1:]
+        four = three[:-1] & two[2:]
+        if marks is not None:
+            two = np.zeros_like(two)
         return (np.concatenate([pair[two], pair[:-1][three], pair[:-2][four]]),
                 np.concatenate([np.zeros(np.count_nonzero(two), np.uint64), ids[2:][three] << self.bits, pair[2:][four]]))
 
@@ -83,10 +99,32 @@ class PhraseFilter:
     def words(self, high: np.ndarray, low: np.ndarray) -> list[list[int]]:
         """The word numbers of each phrase."""
         one = np.uint64((1 << int(self.bits)) - 1)
-        table = np.stack([high >> self.bits, high & one, low >> self.bits, low & one], axis=1).astype(np.int64)
+        parts = [high, low] if self.longest == 2 else [high >> self.bits, high & one, low >> self.bits, low & one]
+        table = np.stack(parts, axis=1).astype(np.int64)
         return [row[:n].tolist() for row, n in zip(table, np.count_nonzero(table, axis=1))]
 
 
+def _mark_places(pairs: np.ndarray, size: int) -> np.ndarray:
+    return mix(pairs) & np.uint64(size - 1)
+
+
+def pair_marks(pairs: DataFrame, bits: int, most_bits: int = MARK_BITS) -> np.ndarray:
+    """A bitmap with a bit set for each of the ``pairs``; few other pairs share one."""
+    size = min(most_bits, max(1 << 15, 1 << (16 * pairs.count()).bit_length()))
+
+    def places(batches):
+        for batch in batches:
+            if len(batch):
+                left, right = np.stack(batch["ids"]).astype(np.uint64).T
+                yield pd.DataFrame({"place": _mark_places(left << np.uint64(bits) | right, size).astype(np.int64) + 1})
+    parts = (pairs.select("ids").mapInPandas(places, "place long").groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks")))
+    marks = np.zeros(size // 8, np.uint8)
+    for bucket, part in parts.collect():
+        marks[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return marks
+
+
 def add_up(high: np.ndarray, low: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs in ascending order with the sums of their counts."""
     if not len(high):
@@ -101,14 +139,14 @@ def _smallest_type(n: np.ndarray) -> np.ndarray:
     return n.astype(np.min_scalar_type(int(n.max())))
 
 
-def _filters(bits: int, quotient_bits: int, make_reader):
+def _filters(keys: PhraseFilter, make_reader, marks: np.ndarray | None):
     """Yield sorted filters ``quotient, remainders, counts`` over the texts of a task."""
     def build(batches):
-        keys, read = PhraseFilter(bits, quotient_bits), make_reader()
+        read = make_reader()
 
         def filters(parts):
             ids = np.concatenate([x for part in parts for x in (part, [0])])
-            high, low = keys.permute(*keys.phrases(ids))
+            high, low = keys.permute(*keys.phrases(ids, marks))
             high, low, n = add_up(high, low, np.ones(len(high), np.int64))
             rows, quotient = keys.pack(high, low), high >> keys.low
             found, starts = np.unique(quotient, return_index=True)
@@ -131,9 +169,8 @@ def _filters(bits: int, quotient_bits: int, make_reader):
     return build
 
 
-def _merge(bits: int, quotient_bits: int, min_count: int):
+def _merge(keys: PhraseFilter, min_count: int):
     def merge(filters: pd.DataFrame) -> pd.DataFrame:
-        keys, total = PhraseFilter(bits, quotient_bits), None
         quotient = int(filters["quotient"].iloc[0])
         parts = []
         for packed, counts in zip(filters["remainders"], filters["counts"]):
@@ -168,8 +205,8 @@ def _numbered_texts(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     words = rows.select("_row", "lang", F.posexplode(F.expr(f"regexp_extract_all(text, r'[{BREAKS}]|{WORD}', 0)"))
                         .alias("place", "word"))
     return (words.join(vocabulary.select("lang", "word", "id"), ["lang", "word"], "left")
-            .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("id", F.lit(0)).alias("id")))).alias("w"))
-            .select(F.col("w.id").alias("ids")))
+            .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("id", F.lit(0)).cast("int").alias("id")))).alias("w"))
+            .select(F.col("w.id").alias("ids")).checkpoint())
 
 
 def frequent_phrases(texts: DataFrame, vocabulary: DataFrame, n_words: int, min_count: int = MIN_COUNT,
@@ -184,13 +221,19 @@ def frequent_phrases(texts: DataFrame, vocabulary: DataFrame, n_words: int, min_
     shape = max(1, int(size or 0).bit_length()), (n_words // FILTER_WORDS).bit_length()
     if (n_bytes or 0) <= vocabulary_bytes:
         numbers: dict[str, dict[bytes, int]] = {}
-        for id_, lang, word in vocabulary.select("id", "lang", "word").collect():
-            numbers.setdefault(lang, {})[word.encode("utf-8", "surrogatepass")] = id_
+        listed = vocabulary.select("id", "lang", F.col("word").cast("binary")).toArrow()
+        for id_, lang, word in zip(*(column.to_pylist() for column in listed.columns)):
+            numbers.setdefault(lang, {})[word] = id_
         source, reader = texts.select("lang", "text"), _reader_of_texts(numbers)
     else:
         source, reader = _numbered_texts(texts, vocabulary), lambda: _reader_of_numbers()
-    filters = source.mapInArrow(_filters(*shape, reader), "quotient long, remainders binary, counts binary")
-    return filters.groupBy("quotient").applyInPandas(_merge(*shape, min_count), "ids array<long>, a long")
+
+    def counted(longest: int, marks: np.ndarray | None = None) -> DataFrame:
+        keys = PhraseFilter(*shape, longest)
+        filters = source.mapInArrow(_filters(keys, reader, marks), "quotient long, remainders binary, counts binary")
+        return filters.groupBy("quotient").applyInPandas(_merge(keys, min_count), "ids array<long>, a long")
+    pairs = counted(2).checkpoint()
+    return pairs.unionByName(counted(4, pair_marks(pairs, shape[0])))
 
 
 def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP, covered: tuple[int, int] = COVERED,

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from quarry.llm.collocations import PhraseFilter, mine_phrases
+from quarry.llm.collocations import PhraseFilter, mine_phrases, pair_marks
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -82,3 +82,13 @@ def test_phrases_can_be_read_back_from_their_filter(bits):
             back += keys.words(*keys.restore(*keys.unpack(int(h >> keys.low), row.tobytes())))
         plain = [ids[i:i + n].tolist() for n in (2, 3, 4) for i in range(len(ids) - n + 1) if ids[i:i + n].all()]
         assert back == plain
+
+
+def test_only_phrases_of_frequent_pairs_are_counted(spark):
+    marks = pair_marks(spark.createDataFrame([([1, 2],), ([2, 3],), ([3, 4],)], "ids array<long>"), 4)
+    assert np.unpackbits(marks).sum() == 3
+    keys = PhraseFilter(4, 0)
+    found = keys.words(*keys.phrases(np.array([1, 2, 3, 4, 5, 1, 2, 0, 2, 3, 1, 2, 3]), marks))
+    assert sorted(found) == [[1, 2, 3], [1, 2, 3], [1, 2, 3, 4], [2, 3, 4]]
+    pairs = PhraseFilter(4, 2, longest=2)
+    assert pairs.words(*pairs.phrases(np.array([1, 2, 0, 2, 3]))) == [[1, 2], [2, 3]] and pairs.width == 1
