@@ -77,3 +77,9 @@ def test_job_equals_comparing_all_artists(spark, sf0001, tmp_path):
     assert got == sorted(expected) and got
     accepted = S.ingest_artist_aliases(out.read("alias_lines")).collect()
     assert sorted(map(tuple, accepted)) == [(a, b) for a, b, _ in got]
+
+
+def test_keys_of_names_are_not_broadcast(spark):
+    names = spark.createDataFrame([("some name",), ("some nume",)], "name string")
+    plan = close_names(names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
