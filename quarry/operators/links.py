@@ -61,6 +61,17 @@ def article_links(latest: DataFrame) -> DataFrame:
             .join(reached, "title").where("source != target").select("source", "target").distinct())
 
 
+def walk_step(ranks: DataFrame, nodes: DataFrame, links: DataFrame, start: Column) -> DataFrame:
+    """``node, page_rank`` after one more step along the links, which have ``node, target, chance``.
+
+    Both joins shuffle: steps are many, and a broadcast in each would add up on the driver.
+    """
+    received = (ranks.join(links.hint("merge"), "node").groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("page_rank") * F.col("chance")).alias("received")))
+    return (nodes.hint("merge").join(received, "node", "left")
+            .select("node", (start + F.coalesce("received", F.lit(0.0))).alias("page_rank")))
+
+
 def page_rank(nodes: DataFrame, links: DataFrame, follow: float = 0.85, tolerance: float = 1e-10,
               steps_per_round: int = 8) -> DataFrame:
     """``node, page_rank``: the share of a long walk that each node gets.
@@ -82,9 +93,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, follow: float = 0.85, toleranc
     ranks, total, added = nodes.withColumn("page_rank", start), min(n, 1), 1.0
     while n and added >= tolerance:
         for _ in range(steps_per_round):
-            received = (ranks.join(links, "node").groupBy(F.col("target").alias("node"))
-                        .agg(F.sum(F.col("page_rank") * F.col("chance")).alias("received")))
-            ranks = nodes.join(received, "node", "left").select("node", (start + F.coalesce("received", F.lit(0.0))).alias("page_rank"))
+            ranks = walk_step(ranks, nodes, links, start)
         ranks = ranks.checkpoint()
         before, total = total, ranks.agg(F.sum("page_rank")).first()[0]
         added = total - before

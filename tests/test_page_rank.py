@@ -4,8 +4,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.operators.links import article_links, follow_redirects, latest_titles, page_rank
+from quarry.operators.links import article_links, follow_redirects, latest_titles, page_rank, walk_step
 from quarry.plans.outputs import RunOutputs
 from quarry.plans.wiki import wiki_page_rank_job
 from quarry.sources.wiki import extract_wiki_pages
@@ -79,3 +80,11 @@ def test_long_chains_and_empty_tables(spark):
     empty = latest_titles(spark.createDataFrame([], PAGES))
     assert article_links(empty).collect() == []
     assert page_rank(empty.selectExpr("offset node"), article_links(empty)).collect() == []
+
+
+def test_steps_of_the_walk_broadcast_nothing(spark):
+    nodes = spark.createDataFrame([(1,), (2,)], "node long")
+    links = spark.createDataFrame([(1, 2, 0.85)], "node long, target long, chance double")
+    step = walk_step(nodes.withColumn("page_rank", F.lit(0.5)), nodes, links, F.lit(0.5))
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+    assert {r.node: r.page_rank for r in step.collect()} == {1: 0.5, 2: pytest.approx(0.925)}
