@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import cluster as K
 from quarry.operators.metrics import silhouette
@@ -127,3 +128,12 @@ def test_anomalies_follow_from_the_saved_model(spark, sf001, tmp_path):
     assert sorted((r.conn_id, r.cluster, r.label) for r in got) == sorted(
         (rows[i].conn_id, int(away[i].argmin()), rows[i].label) for i in far)
     assert out.read("rejected_connections").count() > 0
+
+
+def test_encoded_records_are_dealt_in_bounded_parts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(P, "TASK_ROWS", 50)
+    valid = P._valid(spark, sf0001)
+    encoded, _ = P._encoded(spark, valid)
+    sizes = [r["count"] for r in encoded.groupBy(F.spark_partition_id()).count().collect()]
+    encoded.unpersist()
+    assert sum(sizes) == valid.count() > 200 and max(sizes) <= 100
