@@ -130,10 +130,14 @@ def test_anomalies_follow_from_the_saved_model(spark, sf001, tmp_path):
     assert out.read("rejected_connections").count() > 0
 
 
-def test_encoded_records_are_dealt_in_bounded_parts(spark, sf0001, monkeypatch):
+def test_encoded_records_are_dealt_in_bounded_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(P, "TASK_ROWS", 50)
-    valid = P._valid(spark, sf0001)
+    words = [*P.CONNECTION_CATEGORICAL, P.CONNECTION_LABEL]
+    spark.range(1000).select(F.col("id").alias(P.CONNECTION_KEY), *[
+        F.concat(F.lit("v"), F.col("id") % 3).alias(c) if c in words else (F.col("id") % 7).cast("double").alias(c)
+        for c in P.CONNECTION_COLUMNS]).coalesce(1).write.parquet(f"{tmp_path}/net_connections.parquet")
+    valid = P._valid(spark, str(tmp_path))
     encoded, _ = P._encoded(spark, valid)
     sizes = [r["count"] for r in encoded.groupBy(F.spark_partition_id()).count().collect()]
     encoded.unpersist()
-    assert sum(sizes) == valid.count() > 200 and max(sizes) <= 100
+    assert sum(sizes) == 1000 and max(sizes) <= 100
