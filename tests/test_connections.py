@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from quarry.operators import cluster as K
+from quarry.operators.centers import fit_centers, nearest, row_blocks, silhouettes
 from quarry.operators.metrics import silhouette
 from quarry.operators.profile import value_at_position
 from quarry.plans import connections as P
@@ -104,6 +106,57 @@ def test_sweep_small(spark, sf001):
     assert all(-1 <= r.silhouette <= 1 for r in rows)
 
 
+def _vectors(spark, x):
+    return spark.createDataFrame([(list(map(float, r)),) for r in x], "x array<double>").select(array_to_vector("x").alias("features"))
+
+
+def test_nearest_center_is_exact_beside_far_outliers():
+    rng = np.random.default_rng(3)
+    x, centers = rng.normal(size=(3000, 20)), rng.normal(size=(130, 20))
+    x[::500] *= 1e4
+    centers[7] *= 1e5
+    centers[90] = centers[40]
+    x[1] = centers[40]
+    away = ((x[:, None] - centers) ** 2).sum(axis=2)
+    found = nearest(x.T, centers)
+    assert np.allclose(away[np.arange(len(x)), found], away.min(axis=1), rtol=1e-9, atol=1e-9) and found[1] == 40
+    assert (nearest(x.T, centers[:1]) == 0).all()
+
+
+def test_fitted_centers_are_the_means_of_their_rows(spark):
+    rng = np.random.default_rng(5)
+    middles = rng.normal(size=(6, 4)) * 50
+    x = np.concatenate([m + rng.normal(size=(40, 4)) for m in middles])
+    blocks = row_blocks(_vectors(spark, x).repartition(3))
+    ks = [3, 6, 9]
+    fits = fit_centers(blocks, ks, 40, 1e-5, 42)
+    for k, centers, value in zip(ks, fits, silhouettes(blocks, fits)):
+        own = ((x[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        assert len(centers) == k and set(own) == set(range(k))
+        assert np.allclose(centers, [x[own == i].mean(axis=0) for i in range(k)], atol=1e-4)
+        assert math.isclose(value, _brute_silhouette(x, own), rel_tol=1e-9)
+    assert np.allclose(sorted(map(tuple, fits[1])), sorted(map(tuple, middles)), atol=1)
+
+
+def test_sweep_with_fewer_distinct_rows_than_centers(spark):
+    df = _vectors(spark, [[0, 0], [0, 0], [3, 4], [3, 4], [9, 9]])
+    assert K.sweep_k(df, [4, 8]) == [(4, 0.8), (8, 0.8)]
+
+
+def test_passes_of_a_sweep_do_not_grow_with_its_fits(spark):
+    df = _vectors(spark, np.random.default_rng(1).normal(size=(400, 3))).persist()
+    df.count()
+    context, jobs = spark.sparkContext, []
+    for ks in ([12], [4, 5, 6, 7, 8, 9, 10, 11, 12]):
+        group = f"sweep of {len(ks)}"
+        context.setJobGroup(group, group)
+        assert [k for k, _ in K.sweep_k(df, ks, maxIter=2)] == ks
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    df.unpersist()
+    assert 0 < jobs[0] == jobs[1]
+
+
 def test_value_at_position(spark):
     values = [0.0, 1e-300, 1.0, 1.0, 1.0, math.nextafter(1.0, 2.0), 5.0, 1e12, 1e12]
     df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
