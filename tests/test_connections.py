@@ -157,6 +157,13 @@ def test_passes_of_a_sweep_do_not_grow_with_its_fits(spark):
     assert 0 < jobs[0] == jobs[1]
 
 
+def test_sweep_leaves_nothing_cached(spark, sf0001):
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = cached()
+    assert P.connection_k_sweep(spark, sf0001, ks=[3]).count() == 1
+    assert cached() <= before
+
+
 def test_value_at_position(spark):
     values = [0.0, 1e-300, 1.0, 1.0, 1.0, math.nextafter(1.0, 2.0), 5.0, 1e12, 1e12]
     df = spark.createDataFrame([(v,) for v in [*values, None]], "v double")
